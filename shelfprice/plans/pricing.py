@@ -167,3 +167,37 @@ def window_fit_coverage(spark: SparkSession, raw: DataFrame, product: DataFrame,
                     F.coalesce(F.col("fitted"), F.lit(0)).cast("bigint").alias("fitted"),
                     F.col("min_days").cast("int"), F.col("max_days").cast("int"),
                     F.coalesce(F.col("negative_slopes"), F.lit(0)).cast("bigint").alias("negative_slopes")))
+
+
+# --------------------------------------------------------------------------- saved runs
+
+def weekly_price_ols_job(spark: SparkSession, raw: DataFrame, product: DataFrame, as_of: dt.date | str,
+                         prediction_path: str, k: int = 3) -> DataFrame:
+    """The weekly job: price the best sellers and append the priced rows to the prediction table.
+
+    The result is checkpointed once, so the rows appended and the rows returned are
+    the same computation.
+    """
+    from shelfprice.plans.storage import write_predictions
+    result = materialize(weekly_price_ols(spark, raw, product, as_of, k))
+    write_predictions(spark, result, prediction_path, dates.as_date(as_of), "append")
+    return result
+
+
+def catalogue_prices_job(spark: SparkSession, raw: DataFrame, product: DataFrame, as_of: dt.date | str,
+                         results_path: str) -> DataFrame:
+    """Price the whole catalogue and store one row per product under the run date's partition."""
+    from shelfprice.sources.files import overwrite_partitions
+    day = dates.as_date(as_of)
+    result = materialize(catalogue_prices(spark, raw, product, day))
+    overwrite_partitions(result.withColumn("as_of", F.lit(day)), results_path, "as_of")
+    return result
+
+
+def weekly_price_backfill_job(spark: SparkSession, raw: DataFrame, product: DataFrame,
+                              run_dates: Sequence[dt.date | str], prediction_path: str, k: int = 3) -> DataFrame:
+    """Backfill: price every run date in one job and replace those dates in the prediction table."""
+    from shelfprice.plans.storage import write_predictions
+    result = materialize(weekly_price_backfill(spark, raw, product, run_dates, k))
+    write_predictions(spark, result.select(*RESULT_COLUMNS), prediction_path, None, "replace")
+    return result

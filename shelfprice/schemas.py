@@ -74,6 +74,29 @@ TABLES = {
 
 SALES_COLUMNS = [f.name for f in PRICE_HISTORY.fields]
 
+# Quarantined sales lines: the sales columns plus why the line was held back.
+QUARANTINE = T.StructType(PRICE_HISTORY.fields + [T.StructField("reason", T.StringType())])
+
+# Daily demand per product and day, and the weekly best sellers, as stored by the streaming jobs.
+DAILY_DEMAND = T.StructType(
+    [
+        T.StructField("product_name", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("revenue", T.DoubleType()),
+        T.StructField("sales_amount", T.DoubleType()),
+        T.StructField("price", T.DoubleType()),
+    ]
+)
+
+WEEKLY_TOP = T.StructType(
+    [
+        T.StructField("week_start", T.DateType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("n_lines", T.LongType()),
+    ]
+)
+
 # Result schema shared by every pricing job (one row per product).
 PRICE_RESULT = T.StructType(
     [
