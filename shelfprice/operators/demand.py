@@ -22,6 +22,9 @@ FIT_COLUMNS = ["n_days", "slope", "intercept", "slope_se", "intercept_se"]
 N_SLOPES = 4
 N_INTERCEPTS = 5
 
+# Grid slopes within this fraction of |slope| + slope_se of zero count as zero.
+ZERO_SLOPE_TOL = 1e-12
+
 # Penalised Poisson settings: L2 penalty, rounds, relative tolerance, start floor, weight floor.
 POISSON_REG = 0.3
 POISSON_MAX_ROUNDS = 10
@@ -41,24 +44,30 @@ def fit_ols(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Least squares of daily volume on daily price with both standard errors.
 
     Only products with at least three days and two distinct prices are fitted.
+    ``slope_se = sqrt(SSE / (n - 2) / Sxx)`` with ``SSE`` summed from the residuals;
+    this equals ``sqrt(max(1 - r2, 0) * Syy / Sxx / (n - 2))`` but stays accurate when
+    the points lie on a line, where ``1 - r2`` is only rounding noise. A fit holds at
+    most one point per day, so the residuals are summed over the collected points.
     """
     y, x = "sales_amount", "price"
     agg = daily.groupBy(*keys).agg(
         F.count("*").alias("n"),
         F.min(x).alias("x_min"), F.max(x).alias("x_max"),
-        F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
+        F.regr_sxx(y, x).alias("sxx"), F.regr_sxy(y, x).alias("sxy"),
         F.regr_avgx(y, x).alias("mx"), F.regr_avgy(y, x).alias("my"),
+        F.min(y).alias("y_min"), F.max(y).alias("y_max"),
+        F.collect_list(F.struct(F.col(x).alias("x"), F.col(y).alias("y"))).alias("pts"),
     ).filter((F.col("n") >= 3) & (F.col("x_min") < F.col("x_max")))
-    slope = F.try_divide(F.col("sxy"), F.col("sxx"))
-    r2 = F.when(F.col("syy") == 0, F.lit(1.0)).otherwise(
-        F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy")))
-    slope_se = F.sqrt(F.greatest(1 - F.col("r2"), F.lit(0.0)) * F.col("syy") / F.col("sxx")
-                      / (F.col("n") - 2))
-    return (agg.withColumn("slope", slope)
-            .withColumn("intercept", F.col("my") - F.col("slope") * F.col("mx"))
-            .withColumn("r2", r2)
-            .withColumn("slope_se", slope_se)
+    # Equal volumes on every day: the exact slope is 0 and the intercept that volume,
+    # whatever rounding noise the moment sums carry.
+    flat = F.col("y_min") == F.col("y_max")
+    coef = (agg.withColumn("slope", F.when(flat, F.lit(0.0)).otherwise(F.col("sxy") / F.col("sxx")))
+            .withColumn("intercept", F.when(flat, F.col("y_min"))
+                        .otherwise(F.col("my") - F.col("slope") * F.col("mx"))))
+    sse = F.aggregate("pts", F.lit(0.0), lambda acc, p: acc + (p["y"] - (F.col("intercept") + F.col("slope") * p["x"]))
+                      * (p["y"] - (F.col("intercept") + F.col("slope") * p["x"])))
+    slope_se = F.sqrt(sse / (F.col("n") - 2) / F.col("sxx"))
+    return (coef.withColumn("slope_se", slope_se)
             .withColumn("intercept_se", F.col("slope_se")
                         * F.sqrt(F.col("sxx") / F.col("n") + F.col("mx") * F.col("mx")))
             .select(*keys, F.col("n").cast("int").alias("n_days"), "slope", "intercept",
@@ -244,7 +253,10 @@ def grid_array(fit: DataFrame) -> Column:
     def one(h: Column) -> Column:
         i = (h / N_INTERCEPTS).cast("int")
         j = h % N_INTERCEPTS
-        a = (F.col("slope") - F.col("slope_se")) + i * (F.col("slope_se") * 2 / (N_SLOPES - 1))
+        a_raw = (F.col("slope") - F.col("slope_se")) + i * (F.col("slope_se") * 2 / (N_SLOPES - 1))
+        # A slope that is zero up to rounding is zero: its optimum does not exist.
+        scale = F.abs(F.col("slope")) + F.col("slope_se")
+        a = F.when(F.abs(a_raw) <= scale * ZERO_SLOPE_TOL, F.lit(0.0)).otherwise(a_raw)
         b = (F.col("intercept") - F.col("intercept_se")) + j * (F.col("intercept_se") * 2 / (N_INTERCEPTS - 1))
         return F.struct(h.alias("h"), a.alias("a"), b.alias("b"), optimal_price(a, b).alias("p_opt"))
     return F.transform(F.sequence(F.lit(0), F.lit(N_SLOPES * N_INTERCEPTS - 1)), one)

@@ -19,6 +19,9 @@ from shelfprice.operators.sales import PRODUCT_KEY
 
 THRESHOLD = 0.05
 
+# Relative tolerance under which two candidates' errors are taken as equal.
+TIE_TOL = 1e-9
+
 STEP_TYPE = ("struct<t:int,date:date,price_charged:double,demand:double,anchor:double,"
              "triggered:boolean,segment:int,interval_mean:double,price:double,h:int,"
              "next_price:double,next_h:int>")
@@ -31,10 +34,20 @@ def day_arrays(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
 
 
 def _choose(grid: Column, mean: Column, price: Column) -> Column:
-    """The candidate (``a != 0``) with the smallest ``abs(mean - (b + a*price))``, lowest ``h`` on ties."""
-    scored = F.transform(F.filter(grid, lambda g: g["a"] != 0), lambda g: F.struct(
-        F.abs(mean - (g["b"] + g["a"] * price)).alias("err"), g["h"].alias("h"), g["p_opt"].alias("p_opt")))
-    return F.array_min(F.filter(scored, lambda s: s["err"].isNotNull()))
+    """The candidate (``a != 0``) with the smallest ``abs(mean - (b + a*price))``, lowest ``h`` on ties.
+
+    Errors within ``TIE_TOL`` (relative) of the smallest count as equal, so that
+    candidates tied in exact arithmetic are not split by rounding noise.
+    Returns ``struct(h, err, p_opt)``, or null when no candidate has an error.
+    """
+    scored = F.filter(F.transform(F.filter(grid, lambda g: g["a"] != 0), lambda g: F.struct(
+        g["h"].alias("h"), F.abs(mean - (g["b"] + g["a"] * price)).alias("err"), g["p_opt"].alias("p_opt"))),
+        lambda s: s["err"].isNotNull() & ~F.isnan(s["err"]))
+
+    def pick(best_err: Column) -> Column:
+        limit = best_err + (F.lit(1.0) + best_err) * TIE_TOL
+        return F.array_min(F.filter(scored, lambda s: s["err"] <= limit))
+    return let(F.array_min(F.transform(scored, lambda s: s["err"])), pick)
 
 
 def replay(days: Column, grid: Column | None, threshold: float = THRESHOLD) -> Column:
