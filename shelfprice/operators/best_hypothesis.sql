@@ -11,25 +11,28 @@ WITH latest AS (
     FROM product
 ), totals AS (
     SELECT k.product_name, c.date, count(*) AS n_lines,
-           CAST(sum(CAST(c.sales_qty_base AS DECIMAL(9, 3)) * CAST(c.sales_qty AS DECIMAL(10, 0))
-                    * CAST(c.price AS DECIMAL(18, 2))) AS DOUBLE) AS revenue,
-           CAST(sum(CAST(c.sales_qty_base AS DECIMAL(9, 3)) * CAST(c.sales_qty AS DECIMAL(10, 0))) AS DOUBLE)
-               AS sales_amount
+           sum(CAST(c.sales_qty_base AS DECIMAL(9, 3)) * CAST(c.sales_qty AS DECIMAL(10, 0))
+               * CAST(c.price AS DECIMAL(18, 2))) AS rev_d,
+           sum(CAST(c.sales_qty_base AS DECIMAL(9, 3)) * CAST(c.sales_qty AS DECIMAL(10, 0))) AS vol_d
     FROM cur c JOIN kp k ON c.product_id = k.product_id
     WHERE c.date IS NOT NULL AND k.product_name IS NOT NULL AND k.product_name <> ''
     GROUP BY k.product_name, c.date
 ), daily AS (
-    SELECT product_name, date, revenue, sales_amount, revenue / sales_amount AS price
-    FROM totals WHERE sales_amount > 0 AND revenue IS NOT NULL
+    SELECT product_name, date, CAST(rev_d AS DOUBLE) AS revenue, CAST(vol_d AS DOUBLE) AS sales_amount,
+           CAST(sign(CAST(rev_d * 100000 AS HUGEINT))
+                * ((2 * abs(CAST(rev_d * 100000 AS HUGEINT)) * CAST(100000000000000 AS HUGEINT)
+                    + CAST(vol_d * 1000 AS HUGEINT)) // (2 * CAST(vol_d * 1000 AS HUGEINT))) AS DOUBLE) / 1e16 AS price
+    FROM totals WHERE vol_d > 0 AND rev_d IS NOT NULL
 ), sums AS (
     SELECT product_name, count(*) AS n, min(price) AS x_min, max(price) AS x_max,
            regr_sxx(sales_amount, price) AS sxx, regr_sxy(sales_amount, price) AS sxy,
            regr_avgx(sales_amount, price) AS mx, regr_avgy(sales_amount, price) AS my,
-           min(sales_amount) AS y_min, max(sales_amount) AS y_max
+           regr_syy(sales_amount, price) AS syy, min(sales_amount) AS y_min, max(sales_amount) AS y_max
     FROM daily GROUP BY product_name
 ), coef AS (
-    SELECT *, CASE WHEN y_min = y_max THEN 0.0 ELSE sxy / sxx END AS slope,
-           CASE WHEN y_min = y_max THEN y_min ELSE my - sxy / sxx * mx END AS intercept
+    SELECT *, CASE WHEN y_min = y_max OR abs(sxy) <= sqrt(sxx * syy) * 1e-12 THEN 0.0 ELSE sxy / sxx END AS slope,
+           CASE WHEN y_min = y_max THEN y_min
+                WHEN abs(sxy) <= sqrt(sxx * syy) * 1e-12 THEN my ELSE my - sxy / sxx * mx END AS intercept
     FROM sums WHERE n >= 3 AND x_min < x_max
 ), resid AS (
     SELECT c.product_name, sum((d.sales_amount - (c.intercept + c.slope * d.price))

@@ -53,16 +53,17 @@ def fit_ols(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     agg = daily.groupBy(*keys).agg(
         F.count("*").alias("n"),
         F.min(x).alias("x_min"), F.max(x).alias("x_max"),
-        F.regr_sxx(y, x).alias("sxx"), F.regr_sxy(y, x).alias("sxy"),
+        F.regr_sxx(y, x).alias("sxx"), F.regr_sxy(y, x).alias("sxy"), F.regr_syy(y, x).alias("syy"),
         F.regr_avgx(y, x).alias("mx"), F.regr_avgy(y, x).alias("my"),
         F.min(y).alias("y_min"), F.max(y).alias("y_max"),
         F.collect_list(F.struct(F.col(x).alias("x"), F.col(y).alias("y"))).alias("pts"),
     ).filter((F.col("n") >= 3) & (F.col("x_min") < F.col("x_max")))
-    # Equal volumes on every day: the exact slope is 0 and the intercept that volume,
-    # whatever rounding noise the moment sums carry.
-    flat = F.col("y_min") == F.col("y_max")
+    # Equal volumes on every day, or a covariance that is zero up to rounding: the exact
+    # slope is 0 (and the intercept the mean volume), whatever noise the sums carry.
+    flat = ((F.col("y_min") == F.col("y_max"))
+            | (F.abs(F.col("sxy")) <= F.sqrt(F.col("sxx") * F.col("syy")) * ZERO_SLOPE_TOL))
     coef = (agg.withColumn("slope", F.when(flat, F.lit(0.0)).otherwise(F.col("sxy") / F.col("sxx")))
-            .withColumn("intercept", F.when(flat, F.col("y_min"))
+            .withColumn("intercept", F.when(F.col("y_min") == F.col("y_max"), F.col("y_min"))
                         .otherwise(F.col("my") - F.col("slope") * F.col("mx"))))
     sse = F.aggregate("pts", F.lit(0.0), lambda acc, p: acc + (p["y"] - (F.col("intercept") + F.col("slope") * p["x"]))
                       * (p["y"] - (F.col("intercept") + F.col("slope") * p["x"])))

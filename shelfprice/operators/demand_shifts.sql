@@ -11,16 +11,18 @@ WITH RECURSIVE latest AS (
     FROM product
 ), totals AS (
     SELECT k.product_name, c.date, count(*) AS n_lines,
-           CAST(sum(CAST(c.sales_qty_base AS DECIMAL(9, 3)) * CAST(c.sales_qty AS DECIMAL(10, 0))
-                    * CAST(c.price AS DECIMAL(18, 2))) AS DOUBLE) AS revenue,
-           CAST(sum(CAST(c.sales_qty_base AS DECIMAL(9, 3)) * CAST(c.sales_qty AS DECIMAL(10, 0))) AS DOUBLE)
-               AS sales_amount
+           sum(CAST(c.sales_qty_base AS DECIMAL(9, 3)) * CAST(c.sales_qty AS DECIMAL(10, 0))
+               * CAST(c.price AS DECIMAL(18, 2))) AS rev_d,
+           sum(CAST(c.sales_qty_base AS DECIMAL(9, 3)) * CAST(c.sales_qty AS DECIMAL(10, 0))) AS vol_d
     FROM cur c JOIN kp k ON c.product_id = k.product_id
     WHERE c.date IS NOT NULL AND k.product_name IS NOT NULL AND k.product_name <> ''
     GROUP BY k.product_name, c.date
 ), daily AS (
-    SELECT product_name, date, revenue, sales_amount, revenue / sales_amount AS price
-    FROM totals WHERE sales_amount > 0 AND revenue IS NOT NULL
+    SELECT product_name, date, CAST(rev_d AS DOUBLE) AS revenue, CAST(vol_d AS DOUBLE) AS sales_amount,
+           CAST(sign(CAST(rev_d * 100000 AS HUGEINT))
+                * ((2 * abs(CAST(rev_d * 100000 AS HUGEINT)) * CAST(100000000000000 AS HUGEINT)
+                    + CAST(vol_d * 1000 AS HUGEINT)) // (2 * CAST(vol_d * 1000 AS HUGEINT))) AS DOUBLE) / 1e16 AS price
+    FROM totals WHERE vol_d > 0 AND rev_d IS NOT NULL
 ), days AS (
     SELECT product_name, date, price, sales_amount AS demand,
            CAST(row_number() OVER (PARTITION BY product_name ORDER BY date) - 1 AS INTEGER) AS t

@@ -138,13 +138,26 @@ def daily_totals(lines: DataFrame, product: DataFrame) -> DataFrame:
                  F.sum("revenue").alias("revenue")))
 
 
+def exact_daily_price(revenue: Column, volume: Column) -> Column:
+    """``revenue / volume`` divided as decimals (16 decimal places), then made a double.
+
+    Dividing the two doubles instead can leave days with the same true price one
+    unit in the last place apart, which would make a constant price look varying
+    and give a least-squares slope of pure noise. Sums too large for the exact
+    quotient fall back to double division.
+    """
+    exact = F.try_divide(revenue.try_cast("decimal(24,5)"), volume.try_cast("decimal(20,3)")).cast("double")
+    return F.coalesce(exact, F.try_divide(revenue.cast("double"), volume.cast("double")))
+
+
 def demand_from_totals(totals: DataFrame) -> DataFrame:
     """Daily demand rows from daily totals: positive volume and a price only."""
     out = totals.select(
         *[c for c in totals.columns if c not in ("n_lines", "volume", "revenue")],
         F.col("revenue").cast("double").alias("revenue"),
         F.col("volume").cast("double").alias("sales_amount"),
-    ).withColumn("price", F.try_divide(F.col("revenue"), F.col("sales_amount")))
+        exact_daily_price(F.col("revenue"), F.col("volume")).alias("price"),
+    )
     return out.filter((F.col("sales_amount") > 0) & F.col("price").isNotNull())
 
 
