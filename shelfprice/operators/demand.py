@@ -40,39 +40,60 @@ def let(value: Column, body) -> Column:
 
 # --------------------------------------------------------------------------- least squares
 
-def fit_ols(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Least squares of daily volume on daily price with both standard errors.
+def ols_aggregates(x: Column, y: Column) -> list[Column]:
+    """Aggregates a least-squares fit needs, over rows where ``x`` and ``y`` are set.
 
-    Only products with at least three days and two distinct prices are fitted.
-    ``slope_se = sqrt(SSE / (n - 2) / Sxx)`` with ``SSE`` summed from the residuals;
-    this equals ``sqrt(max(1 - r2, 0) * Syy / Sxx / (n - 2))`` but stays accurate when
-    the points lie on a line, where ``1 - r2`` is only rounding noise. A fit holds at
-    most one point per day, so the residuals are summed over the collected points.
+    ``pts`` collects the points themselves; a fit holds at most one point per day.
     """
-    y, x = "sales_amount", "price"
-    agg = daily.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.min(x).alias("x_min"), F.max(x).alias("x_max"),
+    present = x.isNotNull() & y.isNotNull()
+    return [
+        F.count(F.when(present, F.lit(1))).alias("n"),
+        F.min(F.when(present, x)).alias("x_min"), F.max(F.when(present, x)).alias("x_max"),
+        F.min(F.when(present, y)).alias("y_min"), F.max(F.when(present, y)).alias("y_max"),
         F.regr_sxx(y, x).alias("sxx"), F.regr_sxy(y, x).alias("sxy"), F.regr_syy(y, x).alias("syy"),
         F.regr_avgx(y, x).alias("mx"), F.regr_avgy(y, x).alias("my"),
-        F.min(y).alias("y_min"), F.max(y).alias("y_max"),
-        F.collect_list(F.struct(F.col(x).alias("x"), F.col(y).alias("y"))).alias("pts"),
-    ).filter((F.col("n") >= 3) & (F.col("x_min") < F.col("x_max")))
-    # Equal volumes on every day, or a covariance that is zero up to rounding: the exact
-    # slope is 0 (and the intercept the mean volume), whatever noise the sums carry.
-    flat = ((F.col("y_min") == F.col("y_max"))
-            | (F.abs(F.col("sxy")) <= F.sqrt(F.col("sxx") * F.col("syy")) * ZERO_SLOPE_TOL))
-    coef = (agg.withColumn("slope", F.when(flat, F.lit(0.0)).otherwise(F.col("sxy") / F.col("sxx")))
-            .withColumn("intercept", F.when(F.col("y_min") == F.col("y_max"), F.col("y_min"))
-                        .otherwise(F.col("my") - F.col("slope") * F.col("mx"))))
-    sse = F.aggregate("pts", F.lit(0.0), lambda acc, p: acc + (p["y"] - (F.col("intercept") + F.col("slope") * p["x"]))
-                      * (p["y"] - (F.col("intercept") + F.col("slope") * p["x"])))
-    slope_se = F.sqrt(sse / (F.col("n") - 2) / F.col("sxx"))
-    return (coef.withColumn("slope_se", slope_se)
-            .withColumn("intercept_se", F.col("slope_se")
-                        * F.sqrt(F.col("sxx") / F.col("n") + F.col("mx") * F.col("mx")))
-            .select(*keys, F.col("n").cast("int").alias("n_days"), "slope", "intercept",
-                    "slope_se", "intercept_se"))
+        F.collect_list(F.when(present, F.struct(x.alias("x"), y.alias("y")))).alias("pts"),
+    ]
+
+
+def ols_fittable() -> Column:
+    """At least three points and two distinct prices."""
+    return F.coalesce((F.col("n") >= 3) & (F.col("x_min") < F.col("x_max")), F.lit(False))
+
+
+def ols_columns() -> list[Column]:
+    """``n_days, slope, intercept, slope_se, intercept_se`` (named as ``FIT_COLUMNS``) from :func:`ols_aggregates`.
+
+    ``slope_se = sqrt(SSE / (n - 2) / Sxx)`` with ``SSE`` summed from the residuals;
+    this equals ``sqrt(max(1 - r2, 0) * Syy / Sxx / (n - 2))`` but stays accurate when
+    the points lie on a line, where ``1 - r2`` is only rounding noise. Equal volumes on
+    every day, or a covariance that is zero up to rounding, give the exact slope 0.
+    """
+    n, sxx, sxy, syy = F.col("n"), F.col("sxx"), F.col("sxy"), F.col("syy")
+    flat_y = F.col("y_min") == F.col("y_max")
+    zero = flat_y | (F.abs(sxy) <= F.sqrt(sxx * syy) * ZERO_SLOPE_TOL)
+    slope = F.when(zero, F.lit(0.0)).otherwise(F.try_divide(sxy, sxx))
+    intercept = F.when(flat_y, F.col("y_min")).otherwise(F.col("my") - slope * F.col("mx"))
+
+    def with_coef(c: Column) -> Column:
+        a, b = c["slope"], c["intercept"]
+        sse = F.aggregate("pts", F.lit(0.0),
+                          lambda acc, p: acc + (p["y"] - (b + a * p["x"])) * (p["y"] - (b + a * p["x"])))
+        se = F.sqrt(F.try_divide(F.try_divide(sse, n - 2), sxx))
+        return F.struct(a.alias("slope"), b.alias("intercept"), se.alias("slope_se"),
+                        (se * F.sqrt(sxx / n + F.col("mx") * F.col("mx"))).alias("intercept_se"))
+    fit = let(F.struct(slope.alias("slope"), intercept.alias("intercept")), with_coef)
+    return [n.cast("int").alias("n_days")] + [fit[c].alias(c) for c in FIT_COLUMNS[1:]]
+
+
+def fit_ols(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Least squares of daily volume on daily price with both standard errors.
+
+    Only products with at least three days and two distinct prices are fitted; see
+    :func:`ols_columns` for the formulas.
+    """
+    agg = daily.groupBy(*keys).agg(*ols_aggregates(F.col("price"), F.col("sales_amount")))
+    return agg.filter(ols_fittable()).select(*keys, *ols_columns())
 
 
 def fit_intervals(fit: DataFrame, level: float = 0.95, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -212,17 +233,22 @@ def fit_poisson(train: DataFrame, keys: Sequence[str] = KEYS, reg: float = POISS
         F.collect_list(F.struct(F.col("price").alias("x"), F.col("sales_amount").alias("y"))).alias("pts"),
         F.min("price").alias("x_min"), F.max("price").alias("x_max"),
     ).filter((F.size("pts") >= 3) & (F.col("x_min") < F.col("x_max")))
-    fitted = grouped.withColumn("_f", _poisson_expr(F.col("pts"), reg, max_rounds, tol))
+    fit = poisson_columns(F.col("pts"), reg, max_rounds, tol)
+    return grouped.select(*keys, F.size("pts").cast("int").alias("n_days"),
+                          *[fit[c].alias(c) for c in FIT_COLUMNS[1:]], fit["converged"].alias("converged"))
+
+
+def poisson_columns(points: Column, reg: float = POISSON_REG, max_rounds: int = POISSON_MAX_ROUNDS,
+                    tol: float = POISSON_TOL) -> Column:
+    """``struct(slope, intercept, slope_se, intercept_se, converged)`` of a Poisson fit of ``points``."""
     lam = F.lit(float(reg))
-    slope_se = F.sqrt(F.lit(1.0) / (F.col("_f.W") * (F.col("_f.vwx") + lam)))
-    return fitted.select(
-        *keys, F.size("pts").cast("int").alias("n_days"),
-        F.col("_f.a").alias("slope"), F.col("_f.b").alias("intercept"),
-        slope_se.alias("slope_se"),
-        F.sqrt(F.lit(1.0) / F.col("_f.W") + F.col("_f.mwx") * F.col("_f.mwx") * slope_se * slope_se
-               ).alias("intercept_se"),
-        F.col("_f.done").alias("converged"),
-    )
+
+    def finish(f: Column) -> Column:
+        slope_se = F.sqrt(F.lit(1.0) / (f["W"] * (f["vwx"] + lam)))
+        return F.struct(f["a"].alias("slope"), f["b"].alias("intercept"), slope_se.alias("slope_se"),
+                        F.sqrt(F.lit(1.0) / f["W"] + f["mwx"] * f["mwx"] * slope_se * slope_se).alias("intercept_se"),
+                        f["done"].alias("converged"))
+    return let(_poisson_expr(points, reg, max_rounds, tol), finish)
 
 
 def poisson_unfitted(counts: DataFrame, train: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions import dates
@@ -40,63 +40,84 @@ def run_totals(spark: SparkSession, raw: DataFrame, product: DataFrame,
     return sales.by_run(spark, totals, run_dates)
 
 
-def run_inputs(spark: SparkSession, raw: DataFrame, product: DataFrame,
-               run_dates: Sequence[dt.date | str]) -> tuple[DataFrame, DataFrame]:
-    """``(counts, daily)`` keyed by ``(as_of, product_name)``: line counts and daily demand."""
-    totals = materialize(run_totals(spark, raw, product, run_dates))
-    counts = sales.line_counts(totals, RUN_KEYS)
-    daily = sales.demand_from_totals(totals)
-    return counts, daily
+def product_rows(spark: SparkSession, raw: DataFrame, product: DataFrame, run_dates: Sequence[dt.date | str],
+                 seed: int | None = None) -> DataFrame:
+    """One row per ``(as_of, product_name)`` with everything the pricing jobs need.
 
-
-def _selected(counts: DataFrame, k: int | None) -> DataFrame:
+    Columns: ``n_lines`` (all window lines), the least-squares aggregates over the
+    demand days (:func:`demand.ols_aggregates`), ``days`` (the demand days sorted by
+    date, at most one per window day) and, with a seed, ``train`` (the training
+    days' points). Days whose volume is not positive or that have no price count
+    as lines but are not demand days.
+    """
+    totals = run_totals(spark, raw, product, run_dates)
+    sales_amount = F.col("volume").cast("double")
+    price = sales.exact_daily_price(F.col("revenue"), F.col("volume"))
+    valid = (sales_amount > 0) & price.isNotNull()
+    days = totals.select("as_of", sales.PRODUCT_KEY, "date", "n_lines",
+                         F.when(valid, price).alias("price"), F.when(valid, sales_amount).alias("demand"))
+    aggs = [F.sum("n_lines").alias("n_lines"),
+            *demand.ols_aggregates(F.col("price"), F.col("demand")),
+            F.array_sort(F.collect_list(F.when(F.col("price").isNotNull(),
+                                               F.struct("date", "price", "demand")))).alias("days")]
+    if seed is not None:
+        is_train = demand.train_flag(seed, F.col(sales.PRODUCT_KEY), F.col("date"))
+        aggs.append(F.collect_list(F.when(F.col("price").isNotNull() & is_train, F.struct(
+            F.col("price").alias("x"), F.col("demand").alias("y")))).alias("train"))
+    return days.groupBy(*RUN_KEYS).agg(*aggs)
+
+
+def _top(rows: DataFrame, k: int | None) -> DataFrame:
     if k is None:
-        return counts.select(*RUN_KEYS)
-    return sales.top_products(counts, k, group_keys=("as_of",)).select(*RUN_KEYS)
+        return rows
+    w = Window.partitionBy("as_of").orderBy(F.col("n_lines").desc(), F.col(sales.PRODUCT_KEY).asc())
+    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k).drop("_rank")
 
 
-def _assemble(selected: DataFrame, daily: DataFrame, fit: DataFrame, unfit: DataFrame) -> DataFrame:
-    rec = repricing.recommended_price(daily, fit, F.col("as_of"), RUN_KEYS)
-    out = (selected.join(rec.drop("date"), list(RUN_KEYS), "left")
-           .join(unfit.select(*RUN_KEYS, F.col("n_days").alias("_un_days"), "reason"),
-                 list(RUN_KEYS), "left"))
-    return out.select(
-        "as_of", "product_name", F.col("as_of").alias("date"), "price", "next_price", "is_valid",
-        F.coalesce(F.col("n_days"), F.col("_un_days")).cast("int").alias("n_days"),
-        "reason")
+def _priced(fitted: DataFrame, fittable, reason) -> DataFrame:
+    """Grid, replay and the final row for products whose fit columns are set."""
+    grid = demand.grid_array(fitted)
+    path = F.col("_path")
+    last = F.element_at(path, -1)
+    chosen = F.element_at(F.col("_grid"), last["h"] + 1)
+    ok = fittable
+    return (fitted.withColumn("_grid", F.when(ok, grid))
+            .withColumn("_path", F.when(ok, repricing.replay(F.col("days"), F.col("_grid"))))
+            .select("as_of", sales.PRODUCT_KEY, F.col("as_of").alias("date"),
+                    F.when(ok, last["price"]).alias("price"),
+                    F.when(ok, last["next_price"]).alias("next_price"),
+                    F.when(ok & last["h"].isNotNull(), demand.is_demand_curve(chosen["a"], chosen["b"]))
+                    .when(ok, F.lit(False)).alias("is_valid"),
+                    F.size("days").cast("int").alias("n_days"),
+                    F.when(ok, F.lit(None).cast("string")).otherwise(reason).alias("reason")))
 
 
-def _keep_selected(df: DataFrame, selected: DataFrame, k: int | None) -> DataFrame:
-    if k is None:
-        return df
-    # At most k products per requested run date: a size fixed by the caller.
-    return df.join(F.broadcast(selected), list(RUN_KEYS), "left_semi")
+def _reason(n: Column, distinct: Column) -> Column:
+    return F.when(n < 3, F.lit("too_few_days")).when(~distinct, F.lit("constant_price"))
 
 
 def prices_ols(spark: SparkSession, raw: DataFrame, product: DataFrame,
                run_dates: Sequence[dt.date | str], k: int | None = 3) -> DataFrame:
     """Least-squares prices per ``(as_of, product_name)`` for the top ``k`` (all when ``None``)."""
-    counts, daily = run_inputs(spark, raw, product, run_dates)
-    selected = _selected(counts, k)
-    daily = _keep_selected(daily, selected, k)
-    fit = demand.fit_ols(daily, RUN_KEYS)
-    unfit = demand.unfitted_products(selected, daily, RUN_KEYS)
-    return _assemble(selected, daily, fit, unfit)
+    rows = _top(product_rows(spark, raw, product, run_dates), k)
+    fittable = demand.ols_fittable()
+    fitted = rows.select("*", *[F.when(fittable, c).alias(name)
+                                for name, c in zip(demand.FIT_COLUMNS[1:], demand.ols_columns()[1:])])
+    reason = _reason(F.col("n"), F.coalesce(F.col("x_min") < F.col("x_max"), F.lit(False)))
+    return _priced(fitted, fittable, reason)
 
 
 def prices_glm(spark: SparkSession, raw: DataFrame, product: DataFrame,
                run_dates: Sequence[dt.date | str], k: int | None = 4, seed: int = 0) -> DataFrame:
     """Poisson-fit prices per ``(as_of, product_name)``; the fit uses training days, the replay all days."""
-    counts, daily = run_inputs(spark, raw, product, run_dates)
-    selected = _selected(counts, k)
-    daily = _keep_selected(daily, selected, k)
-    split = demand.train_split(daily, seed)
-    fit = demand.fit_poisson(split, RUN_KEYS).drop("converged")
-    train_unfit = demand.poisson_unfitted(selected, split, RUN_KEYS)
-    all_days = daily.groupBy(*RUN_KEYS).agg(F.count("*").cast("int").alias("_all_days"))
-    unfit = (train_unfit.join(all_days, list(RUN_KEYS), "left")
-             .select(*RUN_KEYS, F.coalesce(F.col("_all_days"), F.lit(0)).alias("n_days"), "reason"))
-    return _assemble(selected, daily, fit, unfit)
+    rows = _top(product_rows(spark, raw, product, run_dates, seed), k)
+    xs = F.transform("train", lambda p: p["x"])
+    distinct = F.coalesce(F.array_min(xs) < F.array_max(xs), F.lit(False))
+    fittable = (F.size("train") >= 3) & distinct
+    fit = demand.poisson_columns(F.col("train"))
+    fitted = rows.select("*", *[F.when(fittable, fit[c]).alias(c)
+                                for c in ("slope", "intercept", "slope_se", "intercept_se")])
+    return _priced(fitted, fittable, _reason(F.size("train"), distinct))
 
 
 def _single(df: DataFrame) -> DataFrame:
@@ -136,14 +157,14 @@ def weekly_price_backfill(spark: SparkSession, raw: DataFrame, product: DataFram
 def weekly_fit_history(spark: SparkSession, raw: DataFrame, product: DataFrame,
                        run_dates: Sequence[dt.date | str]) -> DataFrame:
     """Least-squares fits of every product at each run date."""
-    _, daily = run_inputs(spark, raw, product, run_dates)
-    return demand.fit_ols(daily, RUN_KEYS)
+    rows = product_rows(spark, raw, product, run_dates)
+    return rows.filter(demand.ols_fittable()).select(*RUN_KEYS, *demand.ols_columns())
 
 
 def weekly_top_products_history(spark: SparkSession, raw: DataFrame, product: DataFrame,
                                 run_dates: Sequence[dt.date | str], k: int = 3) -> DataFrame:
     """The best sellers of every run date, ranked separately per date."""
-    counts, _ = run_inputs(spark, raw, product, run_dates)
+    counts = sales.line_counts(run_totals(spark, raw, product, run_dates), RUN_KEYS)
     return (sales.top_products(counts, k, group_keys=("as_of",))
             .select("as_of", F.col("rank").cast("int").alias("rank"), "product_name", "n_lines"))
 
@@ -151,16 +172,17 @@ def weekly_top_products_history(spark: SparkSession, raw: DataFrame, product: Da
 def window_fit_coverage(spark: SparkSession, raw: DataFrame, product: DataFrame,
                         run_dates: Sequence[dt.date | str]) -> DataFrame:
     """Per run date: window lines, products, fitted products, day range and negative slopes."""
-    counts, daily = run_inputs(spark, raw, product, run_dates)
-    fit = demand.fit_ols(daily, RUN_KEYS)
-    per_run_counts = counts.groupBy("as_of").agg(F.sum("n_lines").alias("lines"),
-                                                 F.count("*").alias("products"))
-    per_run_fit = fit.groupBy("as_of").agg(
-        F.count("*").alias("fitted"), F.min("n_days").alias("min_days"), F.max("n_days").alias("max_days"),
-        F.count(F.when(F.col("slope") < 0, F.lit(1))).alias("negative_slopes"))
+    rows = product_rows(spark, raw, product, run_dates)
+    fittable = demand.ols_fittable()
+    slope = demand.ols_columns()[1]
+    per_run = rows.groupBy("as_of").agg(
+        F.sum("n_lines").alias("lines"), F.count("*").alias("products"),
+        F.count(F.when(fittable, F.lit(1))).alias("fitted"),
+        F.min(F.when(fittable, F.col("n"))).alias("min_days"), F.max(F.when(fittable, F.col("n"))).alias("max_days"),
+        F.count(F.when(fittable & (slope < 0), F.lit(1))).alias("negative_slopes"))
     runs = spark.createDataFrame([(dates.as_date(d),) for d in sorted(set(map(dates.as_date, run_dates)))],
                                  "as_of date")
-    return (runs.join(per_run_counts, "as_of", "left").join(per_run_fit, "as_of", "left")
+    return (runs.join(per_run, "as_of", "left")
             .select("as_of",
                     F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
                     F.coalesce(F.col("products"), F.lit(0)).cast("bigint").alias("products"),
