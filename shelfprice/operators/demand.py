@@ -40,19 +40,20 @@ def let(value: Column, body) -> Column:
 
 # --------------------------------------------------------------------------- least squares
 
-def ols_aggregates(x: Column, y: Column) -> list[Column]:
+def ols_aggregates(x: Column, y: Column, date: Column) -> list[Column]:
     """Aggregates a least-squares fit needs, over rows where ``x`` and ``y`` are set.
 
-    ``pts`` collects the points themselves; a fit holds at most one point per day.
+    ``pts`` holds the points sorted by date (a fit holds at most one point per day);
+    the moments are summed from it in that order, so the fit never depends on how
+    rows were partitioned.
     """
     present = x.isNotNull() & y.isNotNull()
     return [
         F.count(F.when(present, F.lit(1))).alias("n"),
         F.min(F.when(present, x)).alias("x_min"), F.max(F.when(present, x)).alias("x_max"),
         F.min(F.when(present, y)).alias("y_min"), F.max(F.when(present, y)).alias("y_max"),
-        F.regr_sxx(y, x).alias("sxx"), F.regr_sxy(y, x).alias("sxy"), F.regr_syy(y, x).alias("syy"),
-        F.regr_avgx(y, x).alias("mx"), F.regr_avgy(y, x).alias("my"),
-        F.collect_list(F.when(present, F.struct(x.alias("x"), y.alias("y")))).alias("pts"),
+        F.array_sort(F.collect_list(F.when(present, F.struct(date.alias("date"), x.alias("x"), y.alias("y")))))
+        .alias("pts"),
     ]
 
 
@@ -61,28 +62,46 @@ def ols_fittable() -> Column:
     return F.coalesce((F.col("n") >= 3) & (F.col("x_min") < F.col("x_max")), F.lit(False))
 
 
+def _sum(points: Column, fn) -> Column:
+    return F.aggregate(points, F.lit(0.0), lambda acc, p: acc + fn(p))
+
+
 def ols_columns() -> list[Column]:
     """``n_days, slope, intercept, slope_se, intercept_se`` (named as ``FIT_COLUMNS``) from :func:`ols_aggregates`.
 
-    ``slope_se = sqrt(SSE / (n - 2) / Sxx)`` with ``SSE`` summed from the residuals;
-    this equals ``sqrt(max(1 - r2, 0) * Syy / Sxx / (n - 2))`` but stays accurate when
-    the points lie on a line, where ``1 - r2`` is only rounding noise. Equal volumes on
-    every day, or a covariance that is zero up to rounding, give the exact slope 0.
+    Centred sums are taken in two passes over the date-sorted points. ``slope_se =
+    sqrt(SSE / (n - 2) / Sxx)`` with ``SSE`` summed from the residuals; this equals
+    ``sqrt(max(1 - r2, 0) * Syy / Sxx / (n - 2))`` but stays accurate when the points
+    lie on a line, where ``1 - r2`` is only rounding noise. Equal volumes on every
+    day, or a covariance that is zero up to rounding, give the exact slope 0.
     """
-    n, sxx, sxy, syy = F.col("n"), F.col("sxx"), F.col("sxy"), F.col("syy")
-    flat_y = F.col("y_min") == F.col("y_max")
-    zero = flat_y | (F.abs(sxy) <= F.sqrt(sxx * syy) * ZERO_SLOPE_TOL)
-    slope = F.when(zero, F.lit(0.0)).otherwise(F.try_divide(sxy, sxx))
-    intercept = F.when(flat_y, F.col("y_min")).otherwise(F.col("my") - slope * F.col("mx"))
-
-    def with_coef(c: Column) -> Column:
-        a, b = c["slope"], c["intercept"]
-        sse = F.aggregate("pts", F.lit(0.0),
-                          lambda acc, p: acc + (p["y"] - (b + a * p["x"])) * (p["y"] - (b + a * p["x"])))
-        se = F.sqrt(F.try_divide(F.try_divide(sse, n - 2), sxx))
-        return F.struct(a.alias("slope"), b.alias("intercept"), se.alias("slope_se"),
-                        (se * F.sqrt(sxx / n + F.col("mx") * F.col("mx"))).alias("intercept_se"))
-    fit = let(F.struct(slope.alias("slope"), intercept.alias("intercept")), with_coef)
+    n = F.col("n")
+    pts = F.col("pts")
+
+    def with_means(m: Column) -> Column:
+        mx, my = m["mx"], m["my"]
+        sxx = _sum(pts, lambda p: (p["x"] - mx) * (p["x"] - mx))
+        sxy = _sum(pts, lambda p: (p["x"] - mx) * (p["y"] - my))
+        syy = _sum(pts, lambda p: (p["y"] - my) * (p["y"] - my))
+        return let(F.struct(sxx.alias("sxx"), sxy.alias("sxy"), syy.alias("syy")),
+                   lambda c: with_sums(mx, my, c["sxx"], c["sxy"], c["syy"]))
+
+    def with_sums(mx: Column, my: Column, sxx: Column, sxy: Column, syy: Column) -> Column:
+        flat_y = F.col("y_min") == F.col("y_max")
+        zero = flat_y | (F.abs(sxy) <= F.sqrt(sxx * syy) * ZERO_SLOPE_TOL)
+        slope = F.when(zero, F.lit(0.0)).otherwise(F.try_divide(sxy, sxx))
+        intercept = F.when(flat_y, F.col("y_min")).otherwise(my - slope * mx)
+
+        def with_coef(c: Column) -> Column:
+            a, b = c["slope"], c["intercept"]
+            sse = _sum(pts, lambda p: (p["y"] - (b + a * p["x"])) * (p["y"] - (b + a * p["x"])))
+            se = F.sqrt(F.try_divide(F.try_divide(sse, n - 2), sxx))
+            return F.struct(a.alias("slope"), b.alias("intercept"), se.alias("slope_se"),
+                            (se * F.sqrt(sxx / n + mx * mx)).alias("intercept_se"))
+        return let(F.struct(slope.alias("slope"), intercept.alias("intercept")), with_coef)
+
+    means = F.struct((_sum(pts, lambda p: p["x"]) / n).alias("mx"), (_sum(pts, lambda p: p["y"]) / n).alias("my"))
+    fit = let(means, with_means)
     return [n.cast("int").alias("n_days")] + [fit[c].alias(c) for c in FIT_COLUMNS[1:]]
 
 
@@ -92,7 +111,7 @@ def fit_ols(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     Only products with at least three days and two distinct prices are fitted; see
     :func:`ols_columns` for the formulas.
     """
-    agg = daily.groupBy(*keys).agg(*ols_aggregates(F.col("price"), F.col("sales_amount")))
+    agg = daily.groupBy(*keys).agg(*ols_aggregates(F.col("price"), F.col("sales_amount"), F.col("date")))
     return agg.filter(ols_fittable()).select(*keys, *ols_columns())
 
 
@@ -230,7 +249,8 @@ def fit_poisson(train: DataFrame, keys: Sequence[str] = KEYS, reg: float = POISS
     """
     days = train.filter(F.col("is_train"))
     grouped = days.groupBy(*keys).agg(
-        F.collect_list(F.struct(F.col("price").alias("x"), F.col("sales_amount").alias("y"))).alias("pts"),
+        F.array_sort(F.collect_list(F.struct(F.col("date").alias("date"), F.col("price").alias("x"),
+                                             F.col("sales_amount").alias("y")))).alias("pts"),
         F.min("price").alias("x_min"), F.max("price").alias("x_max"),
     ).filter((F.size("pts") >= 3) & (F.col("x_min") < F.col("x_max")))
     fit = poisson_columns(F.col("pts"), reg, max_rounds, tol)
