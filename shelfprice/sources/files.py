@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfprice import schemas
@@ -40,9 +41,11 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
 
 
 def _balanced(df: DataFrame, partition_by: str) -> DataFrame:
-    # Rebalance by the partition column: adaptive execution splits a heavy date across
-    # tasks and merges light ones, so each partition gets few, evenly sized files.
-    return df.hint("rebalance", partition_by)
+    # Range-partition on the partition column, then a hash of the whole row: each task
+    # writes a contiguous run of partitions (few open files, few files per partition)
+    # and a partition holding a large share of the rows is split across several tasks.
+    return (df.repartitionByRange(F.col(partition_by), F.xxhash64(*[F.col(c) for c in df.columns]))
+            .sortWithinPartitions(partition_by))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
