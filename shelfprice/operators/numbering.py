@@ -15,10 +15,21 @@ from pyspark.sql import functions as F
 
 _POSITION_BITS = 33
 
+# Row counts up to this bound are numbered in one window; larger sets use partition offsets.
+SMALL_ROWS = 100_000
+
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], start: Column | int = 0,
-                name: str = "r") -> DataFrame:
-    """Add ``name = start + 1, start + 2, ...`` following ``order_by`` (which must be a total order)."""
+                name: str = "r", max_rows: int | None = None) -> DataFrame:
+    """Add ``name = start + 1, start + 2, ...`` following ``order_by`` (which must be a total order).
+
+    ``max_rows`` is an upper bound on the row count that the caller can guarantee
+    (for example ``k`` rows per run date); small bounded sets are numbered with a
+    single ``row_number()`` window.
+    """
+    base = start if isinstance(start, Column) else F.lit(int(start))
+    if max_rows is not None and max_rows <= SMALL_ROWS:
+        return df.withColumn(name, (base + F.row_number().over(Window.orderBy(*order_by))).cast("bigint"))
     ordered = (df.orderBy(*order_by)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()
@@ -29,6 +40,5 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], start: Column |
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
     # One row per partition of ``fixed``: its size is the partition count.
     numbered = fixed.join(F.broadcast(offsets), "_part", "inner")
-    base = start if isinstance(start, Column) else F.lit(int(start))
     key = base + F.coalesce(F.col("_before"), F.lit(0)) + F.col("_pos") + 1
     return numbered.withColumn(name, key.cast("bigint")).drop("_part", "_pos", "_before")

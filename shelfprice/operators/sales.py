@@ -32,11 +32,17 @@ def current_lines(raw: DataFrame, lo: dt.date | str | None = None,
     A line's current version is its row with the greatest ``loaded_at``; rows equal
     in ``ph_id`` and ``loaded_at`` are identical copies and yield one row.
 
+    Over the whole table this is one shuffle by ``ph_id`` and a ``row_number()``.
     With a date range, only rows in the range are read in full (the filter reaches
     the Parquet scan); the latest load time per line id comes from a two-column scan
-    of the whole table. A row in the range is current exactly when its load time is
+    of the whole table, which Spark's runtime Bloom filter narrows to the range's line
+    ids on large tables. A row in the range is current exactly when its load time is
     that latest one, so a line corrected to another date leaves the range as it should.
     """
+    if lo is None and hi is None:
+        latest_first = Window.partitionBy("ph_id").orderBy(F.col("loaded_at").desc())
+        return (raw.withColumn("_v", F.row_number().over(latest_first))
+                .filter(F.col("_v") == 1).drop("_v"))
     rows = raw
     if lo is not None:
         rows = rows.filter(F.col("date") >= F.lit(dates.as_date(lo)))
@@ -47,7 +53,9 @@ def current_lines(raw: DataFrame, lo: dt.date | str | None = None,
               .groupBy("_ph").agg(F.max("_la").alias("_la")))
     cur = rows.join(latest, (rows["ph_id"] == latest["_ph"]) & (rows["loaded_at"] == latest["_la"]),
                     "left_semi")
-    return cur.dropDuplicates(["ph_id"]).select(*raw.columns)
+    # Matching rows all carry the latest load time, so copies are equal in both keys;
+    # grouping on the join keys reuses the join's partitioning.
+    return cur.dropDuplicates(["ph_id", "loaded_at"]).select(*raw.columns)
 
 
 def sales_window(raw: DataFrame, as_of: dt.date | str) -> DataFrame:

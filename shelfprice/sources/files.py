@@ -48,12 +48,17 @@ def _balanced(df: DataFrame, partition_by: str) -> DataFrame:
             .sortWithinPartitions(partition_by))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+def _arranged(df: DataFrame, partition_by: str, small: bool) -> DataFrame:
+    # A set the caller knows to be small is written by one task.
+    return df.coalesce(1) if small else _balanced(df, partition_by)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str, small: bool = False) -> None:
     """Replace only the partitions present in ``df``; other partitions stay untouched."""
-    (_balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_arranged(df, partition_by, small).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
 
 
-def append_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
+def append_partitioned(df: DataFrame, path: str, partition_by: str, small: bool = False) -> None:
     """Append rows to a partitioned Parquet table."""
-    _balanced(df, partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    _arranged(df, partition_by, small).write.mode("append").partitionBy(partition_by).parquet(path)
