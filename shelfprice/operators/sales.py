@@ -217,33 +217,30 @@ def top_products(counts: DataFrame, k: int | None = 3, group_keys: Sequence[str]
 
 # --------------------------------------------------------------------------- several run dates
 
-def run_days(spark: SparkSession, run_dates: Sequence[dt.date | str]) -> DataFrame:
+def run_days(spark: SparkSession, run_dates: Sequence[dt.date | str], lag_weeks: int = dates.LAG_WEEKS,
+             span_weeks: int = dates.SPAN_WEEKS) -> DataFrame:
     """``(as_of, date)`` for every day in every run date's window: 35 rows per run date."""
     rows = []
     for r in sorted({dates.as_date(d) for d in run_dates}):
-        lo, hi = dates.window_bounds(r)
+        lo, hi = dates.window_bounds(r, lag_weeks, span_weeks)
         rows.extend((r, lo + dt.timedelta(days=i)) for i in range((hi - lo).days))
     schema = T.StructType([T.StructField("as_of", T.DateType()), T.StructField("date", T.DateType())])
     return spark.createDataFrame(rows, schema)
 
 
-def span_of(run_dates: Sequence[dt.date | str]) -> tuple[dt.date, dt.date]:
+def span_of(run_dates: Sequence[dt.date | str], lag_weeks: int = dates.LAG_WEEKS,
+            span_weeks: int = dates.SPAN_WEEKS) -> tuple[dt.date, dt.date]:
     """The smallest ``[lo, hi)`` that covers the windows of all run dates."""
-    bounds = [dates.window_bounds(d) for d in run_dates]
+    bounds = [dates.window_bounds(d, lag_weeks, span_weeks) for d in run_dates]
     return min(b[0] for b in bounds), max(b[1] for b in bounds)
 
 
-def by_run(spark: SparkSession, df: DataFrame, run_dates: Sequence[dt.date | str]) -> DataFrame:
+def by_run(spark: SparkSession, df: DataFrame, run_dates: Sequence[dt.date | str],
+           lag_weeks: int = dates.LAG_WEEKS, span_weeks: int = dates.SPAN_WEEKS) -> DataFrame:
     """Attach ``as_of`` to per-day rows, once for every run whose window holds the day.
 
     The run-day table has 35 rows per requested run date, a size fixed by the
     caller's list, so it is broadcast for an equi-join on the date.
     """
-    days = run_days(spark, run_dates)
+    days = run_days(spark, run_dates, lag_weeks, span_weeks)
     return df.join(F.broadcast(days), "date", "inner")
-
-
-def window_filter(as_of: dt.date | str) -> Column:
-    """Date predicate of one run's window."""
-    lo, hi = dates.window_bounds(as_of)
-    return (F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi))

@@ -32,16 +32,24 @@ RESULT_COLUMNS = ["product_name", "date", "price", "next_price", "is_valid", "n_
 
 
 def run_totals(spark: SparkSession, raw: DataFrame, product: DataFrame,
-               run_dates: Sequence[dt.date | str]) -> DataFrame:
-    """Daily totals ``(as_of, product_name, date, n_lines, volume, revenue)`` for each run's window."""
-    lo, hi = sales.span_of(run_dates)
-    lines = sales.current_lines(raw, lo, hi)
+               run_dates: Sequence[dt.date | str], window: tuple[int, int] | None = None, current: bool = False) -> DataFrame:
+    """Daily totals ``(as_of, product_name, date, n_lines, volume, revenue)`` for each run's window.
+
+    ``window`` is ``(lag_weeks, span_weeks)``, by default 57 and 5. With ``current``
+    the lines are already current (a clean table), so only the date range is applied.
+    """
+    lag, span = window or (dates.LAG_WEEKS, dates.SPAN_WEEKS)
+    lo, hi = sales.span_of(run_dates, lag, span)
+    if current:
+        lines = raw.filter((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi)))
+    else:
+        lines = sales.current_lines(raw, lo, hi)
     totals = sales.daily_totals(lines, product)
-    return sales.by_run(spark, totals, run_dates)
+    return sales.by_run(spark, totals, run_dates, lag, span)
 
 
 def product_rows(spark: SparkSession, raw: DataFrame, product: DataFrame, run_dates: Sequence[dt.date | str],
-                 seed: int | None = None) -> DataFrame:
+                 seed: int | None = None, window: tuple[int, int] | None = None, current: bool = False) -> DataFrame:
     """One row per ``(as_of, product_name)`` with everything the pricing jobs need.
 
     Columns: ``n_lines`` (all window lines), the least-squares aggregates over the
@@ -50,7 +58,7 @@ def product_rows(spark: SparkSession, raw: DataFrame, product: DataFrame, run_da
     days' points). Days whose volume is not positive or that have no price count
     as lines but are not demand days.
     """
-    totals = run_totals(spark, raw, product, run_dates)
+    totals = run_totals(spark, raw, product, run_dates, window, current)
     sales_amount = F.col("volume").cast("double")
     price = sales.exact_daily_price(F.col("revenue"), F.col("volume"))
     valid = (sales_amount > 0) & price.isNotNull()
@@ -97,9 +105,16 @@ def _reason(n: Column, distinct: Column) -> Column:
 
 
 def prices_ols(spark: SparkSession, raw: DataFrame, product: DataFrame,
-               run_dates: Sequence[dt.date | str], k: int | None = 3) -> DataFrame:
-    """Least-squares prices per ``(as_of, product_name)`` for the top ``k`` (all when ``None``)."""
-    rows = _top(product_rows(spark, raw, product, run_dates), k)
+               run_dates: Sequence[dt.date | str], k: int | None = 3, window: tuple[int, int] | None = None,
+               current: bool = False, names: DataFrame | None = None) -> DataFrame:
+    """Least-squares prices per ``(as_of, product_name)`` for the top ``k`` (all when ``None``).
+
+    ``names`` (a ``product_name`` column) restricts pricing to those products.
+    """
+    rows = product_rows(spark, raw, product, run_dates, None, window, current)
+    if names is not None:
+        rows = rows.join(names.select(sales.PRODUCT_KEY).distinct(), sales.PRODUCT_KEY, "left_semi")
+    rows = _top(rows, k)
     fittable = demand.ols_fittable()
     fitted = rows.select("*", *[F.when(fittable, c).alias(name)
                                 for name, c in zip(demand.FIT_COLUMNS[1:], demand.ols_columns()[1:])])
@@ -208,11 +223,15 @@ def weekly_price_ols_job(spark: SparkSession, raw: DataFrame, product: DataFrame
 
 def catalogue_prices_job(spark: SparkSession, raw: DataFrame, product: DataFrame, as_of: dt.date | str,
                          results_path: str) -> DataFrame:
-    """Price the whole catalogue and store one row per product under the run date's partition."""
+    """Price the whole catalogue; store one row per priced product under the run date's partition.
+
+    Returns every product of the window, priced or not (with its reason).
+    """
     from shelfprice.sources.files import overwrite_partitions
     day = dates.as_date(as_of)
     result = materialize(catalogue_prices(spark, raw, product, day))
-    overwrite_partitions(result.withColumn("as_of", F.lit(day)), results_path, "as_of")
+    overwrite_partitions(result.filter(F.col("price").isNotNull()).withColumn("as_of", F.lit(day)),
+                         results_path, "as_of")
     return result
 
 
