@@ -65,7 +65,8 @@ def sales_between(spark: SparkSession, folder: str, lo=BETWEEN_LO, hi=BETWEEN_HI
 
 def product_sales(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """Current lines of the named products."""
-    return sales.product_sales(sales.current_lines(_raw(spark, folder)), _product(spark, folder), names)
+    raw = _raw(spark, folder)
+    return sales.product_sales(sales.current_lines(raw), _product(spark, folder), names, raw)
 
 
 def line_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +76,8 @@ def line_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_with_product(spark: SparkSession, folder: str) -> DataFrame:
     """Current lines with product name and category attached."""
-    return sales.sales_with_product(sales.current_lines(_raw(spark, folder)), _product(spark, folder))
+    raw = _raw(spark, folder)
+    return sales.sales_with_product(sales.current_lines(raw), _product(spark, folder), raw)
 
 
 def product_line_counts(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
@@ -106,7 +108,8 @@ def unknown_product_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate price percentiles of every product over all history."""
-    return sketches.approx_price_quantiles(sales.current_lines(_raw(spark, folder)), _product(spark, folder))
+    raw = _raw(spark, folder)
+    return sketches.approx_price_quantiles(sales.current_lines(raw), _product(spark, folder), raw=raw)
 
 
 def approx_distinct_stores(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfprice.functions import dates, keys, measures
+from shelfprice.operators.joins import join_unique_dimension
 from shelfprice.schemas import SALES_COLUMNS
 
 PRODUCT_KEY = "product_name"
@@ -88,23 +89,29 @@ def keyed_products(product: DataFrame) -> DataFrame:
             .filter(F.col(PRODUCT_KEY).isNotNull() & F.col("product_id").isNotNull()))
 
 
-def sales_with_product(lines: DataFrame, product: DataFrame) -> DataFrame:
+def sales_with_product(lines: DataFrame, product: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Inner join of lines to products on ``product_id``, with name and category as stored.
 
-    The product table may be as large as the fact table, so no broadcast is forced:
-    adaptive execution broadcasts it when it turns out small and otherwise splits the
-    partitions of hot product ids across tasks.
+    The product table may be as large as the fact table, so it is not broadcast as a
+    whole; the few product ids that hold a large share of the lines are joined by
+    broadcasting just their product rows (see :mod:`shelfprice.operators.joins`),
+    counted on ``raw`` when given (the table ``lines`` comes from).
     """
     prod = product.select("product_id", "product_name", "category_id").filter(
         F.col("product_id").isNotNull())
-    return lines.join(prod, "product_id", "inner").select(*SALES_COLUMNS, "product_name", "category_id")
+    return join_unique_dimension(lines, prod, "product_id", hot_from=raw).select(
+        *SALES_COLUMNS, "product_name", "category_id")
 
 
-def product_sales(lines: DataFrame, product: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Lines of the products whose key is in ``names`` (names trimmed like keys)."""
+def product_sales(lines: DataFrame, product: DataFrame, names: Sequence[str],
+                  raw: DataFrame | None = None) -> DataFrame:
+    """Lines of the products whose key is in ``names`` (names trimmed like keys).
+
+    Hot product ids are counted on ``raw`` when given (the table ``lines`` comes from).
+    """
     wanted = sorted({n.strip(keys.WHITE_SPACE) for n in names if n is not None} - {""})
     prod = keyed_products(product).filter(F.col(PRODUCT_KEY).isin(wanted)).select("product_id", PRODUCT_KEY)
-    return lines.join(prod, "product_id", "inner").select(*SALES_COLUMNS, PRODUCT_KEY)
+    return join_unique_dimension(lines, prod, "product_id", hot_from=raw).select(*SALES_COLUMNS, PRODUCT_KEY)
 
 
 def unknown_product_sales(lines: DataFrame, product: DataFrame) -> DataFrame:

@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions import dates
+from shelfprice.operators.joins import join_unique_dimension
 from shelfprice.operators.sales import PRODUCT_KEY, keyed_products
 
 # Relative rank error of the percentile sketch (1 / accuracy).
 PERCENTILE_ACCURACY = 1000
 
 
-def approx_price_quantiles(lines: DataFrame, product: DataFrame,
-                           accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+def approx_price_quantiles(lines: DataFrame, product: DataFrame, accuracy: int = PERCENTILE_ACCURACY,
+                           raw: DataFrame | None = None) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of each product's line prices.
 
     ``percentile_approx`` returns prices that occur in the data, within ``1/accuracy``
     of the requested rank. Its sketches merge map-side, so a hot product is
-    summarised in every task before anything is shuffled by product name.
+    summarised in every task before anything is shuffled by product name; the
+    line-level product join broadcasts the rows of hot product ids (counted on
+    ``raw`` when given, the table ``lines`` comes from).
     """
-    named = (lines.filter(F.col("price").isNotNull())
-             .select("product_id", F.col("price").cast("double").alias("price"))
-             .join(keyed_products(product).select("product_id", PRODUCT_KEY), "product_id", "inner"))
+    priced = (lines.filter(F.col("price").isNotNull())
+              .select("product_id", F.col("price").cast("double").alias("price")))
+    named = join_unique_dimension(priced, keyed_products(product).select("product_id", PRODUCT_KEY), "product_id",
+                                  hot_from=raw)
     q = F.percentile_approx("price", [0.1, 0.5, 0.9], accuracy)
     return (named.groupBy(PRODUCT_KEY)
             .agg(F.count("*").alias("n_lines"), q.alias("_q"))

@@ -126,3 +126,18 @@ def test_three_or_four_days_are_priced(spark):
     raw = sales_df(spark, lines_for_series(1, [10, 12, 11, 13], [9, 6, 8, 5]))
     r = pricing.weekly_price_ols(spark, raw, prod, AS_OF).collect()[0]
     assert r.n_days == 4 and r.reason is None and r.price is not None
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from shelfprice.operators.joins import hot_keys, join_unique_dimension
+    # Product 1 holds most lines, product 5 has no product row, some ids are null.
+    facts = spark.createDataFrame([(i, 1 if i % 10 else (i % 7) + 2) for i in range(1, 2001)] + [(9999, None), (9998, 5)],
+                                  "ph_id long, product_id long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d"), (6, "f"), (7, "g"), (8, "h")],
+                                "product_id long, name string")
+    assert [tuple(r) for r in hot_keys(facts, "product_id", 0.2, 100).collect()] == [(1, 18)]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        salted = join_unique_dimension(facts, dim, "product_id", how, 0.2, rows_per_task=100)
+        split = sorted(repr(tuple(r)) for r in salted.collect())
+        plain = sorted(repr(tuple(r)) for r in facts.join(dim, "product_id", how).collect())
+        assert split == plain, how
