@@ -192,6 +192,11 @@ def demand_curves(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return demand.demand_curves(demand.hypothesis_grid(demand.fit_ols(daily)), sales.price_range(daily))
 
 
+def price_elasticity(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Price elasticity of demand at the mean price of each fitted product."""
+    return demand.price_elasticity(_window_daily(spark, folder, as_of))
+
+
 def fit_residuals(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Observed against fitted demand per window day."""
     daily = _window_daily(spark, folder, as_of)

@@ -333,3 +333,20 @@ def demand_curves(grid: DataFrame, ranges: DataFrame, points: int = 100, pad: fl
                  ).otherwise(F.array().cast("array<struct<point:int,price:double>>"))
     return (joined.select(*keys, "h", "a", "b", F.inline(F.concat(curve, opt)))
             .select(*keys, "h", "point", "price", (F.col("b") + F.col("a") * F.col("price")).alias("demand")))
+
+
+def price_elasticity(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Price elasticity of demand at each fitted product's mean price.
+
+    For the least-squares line ``y = b + a x`` the elasticity at the mean point is
+    ``a * mean(x) / mean(y)``. Below -1 demand is elastic: a price rise loses revenue.
+    """
+    agg = daily.groupBy(*keys).agg(*ols_aggregates(F.col("price"), F.col("sales_amount"), F.col("date")))
+    n = F.col("n")
+    fitted = agg.filter(ols_fittable()).select(
+        *keys, *ols_columns(),
+        (_sum(F.col("pts"), lambda p: p["x"]) / n).alias("mean_price"),
+        (_sum(F.col("pts"), lambda p: p["y"]) / n).alias("mean_demand"))
+    elasticity = F.try_divide(F.col("slope") * F.col("mean_price"), F.col("mean_demand"))
+    return fitted.select(*keys, "n_days", "mean_price", "mean_demand", "slope",
+                         elasticity.alias("elasticity"), (elasticity < -1).alias("is_elastic"))
