@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.operators.demand import KEYS, is_demand_curve, let, with_grid
-from shelfprice.operators.sales import PRODUCT_KEY
 
 THRESHOLD = 0.05
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfprice.functions import dates
 from shelfprice.operators import demand, repricing, sales
