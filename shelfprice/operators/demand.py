@@ -66,8 +66,8 @@ def _sum(points: Column, fn) -> Column:
     return F.aggregate(points, F.lit(0.0), lambda acc, p: acc + fn(p))
 
 
-def ols_columns() -> list[Column]:
-    """``n_days, slope, intercept, slope_se, intercept_se`` (named as ``FIT_COLUMNS``) from :func:`ols_aggregates`.
+def ols_struct() -> Column:
+    """``struct(slope, intercept, slope_se, intercept_se)`` from :func:`ols_aggregates`.
 
     Centred sums are taken in two passes over the date-sorted points. ``slope_se =
     sqrt(SSE / (n - 2) / Sxx)`` with ``SSE`` summed from the residuals; this equals
@@ -101,18 +101,28 @@ def ols_columns() -> list[Column]:
         return let(F.struct(slope.alias("slope"), intercept.alias("intercept")), with_coef)
 
     means = F.struct((_sum(pts, lambda p: p["x"]) / n).alias("mx"), (_sum(pts, lambda p: p["y"]) / n).alias("my"))
-    fit = let(means, with_means)
-    return [n.cast("int").alias("n_days")] + [fit[c].alias(c) for c in FIT_COLUMNS[1:]]
+    return let(means, with_means)
+
+
+def with_ols_fit(agg: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fitted rows of :func:`ols_aggregates` as ``keys, n_days, slope, intercept, slope_se, intercept_se``.
+
+    The fit is computed once into a struct column and its fields read from it, so
+    no later projection or pushed-down filter repeats the fit expression per field.
+    """
+    return (agg.filter(ols_fittable())
+            .select(*keys, F.col("n").cast("int").alias("n_days"), ols_struct().alias("_fit"))
+            .select(*keys, "n_days", *[F.col("_fit")[c].alias(c) for c in FIT_COLUMNS[1:]]))
 
 
 def fit_ols(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Least squares of daily volume on daily price with both standard errors.
 
     Only products with at least three days and two distinct prices are fitted; see
-    :func:`ols_columns` for the formulas.
+    :func:`ols_struct` for the formulas.
     """
     agg = daily.groupBy(*keys).agg(*ols_aggregates(F.col("price"), F.col("sales_amount"), F.col("date")))
-    return agg.filter(ols_fittable()).select(*keys, *ols_columns())
+    return with_ols_fit(agg, keys)
 
 
 def fit_intervals(fit: DataFrame, level: float = 0.95, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -254,8 +264,9 @@ def fit_poisson(train: DataFrame, keys: Sequence[str] = KEYS, reg: float = POISS
         F.min("price").alias("x_min"), F.max("price").alias("x_max"),
     ).filter((F.size("pts") >= 3) & (F.col("x_min") < F.col("x_max")))
     fit = poisson_columns(F.col("pts"), reg, max_rounds, tol)
-    return grouped.select(*keys, F.size("pts").cast("int").alias("n_days"),
-                          *[fit[c].alias(c) for c in FIT_COLUMNS[1:]], fit["converged"].alias("converged"))
+    return (grouped.select(*keys, F.size("pts").cast("int").alias("n_days"), fit.alias("_fit"))
+            .select(*keys, "n_days", *[F.col("_fit")[c].alias(c) for c in FIT_COLUMNS[1:]],
+                    F.col("_fit")["converged"].alias("converged")))
 
 
 def poisson_columns(points: Column, reg: float = POISSON_REG, max_rounds: int = POISSON_MAX_ROUNDS,
@@ -295,18 +306,34 @@ def fit_poisson_holdout(fit: DataFrame, split: DataFrame, keys: Sequence[str] =
 
 # --------------------------------------------------------------------------- candidate lines
 
+def grid_from(fit: Column) -> Column:
+    """The 20 candidate lines of a fit struct as ``array<struct<h, a, b, p_opt>>``, slope-major."""
+    def build(f: Column) -> Column:
+        slope, intercept, slope_se, intercept_se = f["slope"], f["intercept"], f["slope_se"], f["intercept_se"]
+
+        def one(h: Column) -> Column:
+            i = (h / N_INTERCEPTS).cast("int")
+            j = h % N_INTERCEPTS
+            a_raw = (slope - slope_se) + i * (slope_se * 2 / (N_SLOPES - 1))
+            # A slope that is zero up to rounding is zero: its optimum does not exist.
+            scale = F.abs(slope) + slope_se
+            a = F.when(F.abs(a_raw) <= scale * ZERO_SLOPE_TOL, F.lit(0.0)).otherwise(a_raw)
+            b = (intercept - intercept_se) + j * (intercept_se * 2 / (N_INTERCEPTS - 1))
+            return let(F.struct(a.alias("a"), b.alias("b")), lambda ab: F.struct(
+                h.alias("h"), ab["a"].alias("a"), ab["b"].alias("b"),
+                optimal_price(ab["a"], ab["b"]).alias("p_opt")))
+        return F.transform(F.sequence(F.lit(0), F.lit(N_SLOPES * N_INTERCEPTS - 1)), one)
+    return let(fit, build)
+
+
+def fit_struct_of() -> Column:
+    """The fit columns ``slope, intercept, slope_se, intercept_se`` of a row as one struct."""
+    return F.struct(*[F.col(c) for c in FIT_COLUMNS[1:]])
+
+
 def grid_array(fit: DataFrame) -> Column:
-    """The 20 candidate lines of a fit as ``array<struct<h, a, b, p_opt>>``, slope-major."""
-    def one(h: Column) -> Column:
-        i = (h / N_INTERCEPTS).cast("int")
-        j = h % N_INTERCEPTS
-        a_raw = (F.col("slope") - F.col("slope_se")) + i * (F.col("slope_se") * 2 / (N_SLOPES - 1))
-        # A slope that is zero up to rounding is zero: its optimum does not exist.
-        scale = F.abs(F.col("slope")) + F.col("slope_se")
-        a = F.when(F.abs(a_raw) <= scale * ZERO_SLOPE_TOL, F.lit(0.0)).otherwise(a_raw)
-        b = (F.col("intercept") - F.col("intercept_se")) + j * (F.col("intercept_se") * 2 / (N_INTERCEPTS - 1))
-        return F.struct(h.alias("h"), a.alias("a"), b.alias("b"), optimal_price(a, b).alias("p_opt"))
-    return F.transform(F.sequence(F.lit(0), F.lit(N_SLOPES * N_INTERCEPTS - 1)), one)
+    """The 20 candidate lines of a fit row as ``array<struct<h, a, b, p_opt>>``, slope-major."""
+    return grid_from(fit_struct_of())
 
 
 def with_grid(fit: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -344,7 +371,7 @@ def price_elasticity(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     agg = daily.groupBy(*keys).agg(*ols_aggregates(F.col("price"), F.col("sales_amount"), F.col("date")))
     n = F.col("n")
     fitted = agg.filter(ols_fittable()).select(
-        *keys, *ols_columns(),
+        *keys, n.cast("int").alias("n_days"), ols_struct()["slope"].alias("slope"),
         (_sum(F.col("pts"), lambda p: p["x"]) / n).alias("mean_price"),
         (_sum(F.col("pts"), lambda p: p["y"]) / n).alias("mean_demand"))
     elasticity = F.try_divide(F.col("slope") * F.col("mean_price"), F.col("mean_demand"))

@@ -43,10 +43,12 @@ def _choose(grid: Column, mean: Column, price: Column) -> Column:
         g["h"].alias("h"), F.abs(mean - (g["b"] + g["a"] * price)).alias("err"), g["p_opt"].alias("p_opt"))),
         lambda s: s["err"].isNotNull() & ~F.isnan(s["err"]))
 
-    def pick(best_err: Column) -> Column:
-        limit = best_err + (F.lit(1.0) + best_err) * TIE_TOL
-        return F.array_min(F.filter(scored, lambda s: s["err"] <= limit))
-    return let(F.array_min(F.transform(scored, lambda s: s["err"])), pick)
+    def with_scored(sc: Column) -> Column:
+        def pick(best_err: Column) -> Column:
+            limit = best_err + (F.lit(1.0) + best_err) * TIE_TOL
+            return F.array_min(F.filter(sc, lambda s: s["err"] <= limit))
+        return let(F.array_min(F.transform(sc, lambda s: s["err"])), pick)
+    return let(scored, with_scored)
 
 
 def replay(days: Column, grid: Column | None, threshold: float = THRESHOLD) -> Column:
@@ -146,15 +148,28 @@ def recommended_price(daily: DataFrame, fit: DataFrame, as_of: Column, keys: Seq
     """
     arrays = day_arrays(daily, keys)
     grids = with_grid(fit, keys)
-    path = F.col("_path")
-    last = F.element_at(path, -1)
-    chosen = F.element_at(F.col("grid"), last["h"] + 1)
+    res = outcome(F.col("days"), F.col("grid"), threshold)
     return (arrays.join(grids, list(keys), "inner")
-            .withColumn("_path", replay(F.col("days"), F.col("grid"), threshold))
-            .select(*keys, as_of.alias("date"), last["price"].alias("price"),
-                    last["next_price"].alias("next_price"),
-                    F.when(last["h"].isNotNull(), is_demand_curve(chosen["a"], chosen["b"])).alias("is_valid"),
-                    F.size(path).cast("int").alias("n_days")))
+            .select(*keys, as_of.alias("date"), res.alias("_res"))
+            .select(*keys, "date", *[F.col("_res")[c].alias(c) for c in ("price", "next_price", "is_valid", "n_days")]))
+
+
+def outcome(days: Column, grid: Column, threshold: float = THRESHOLD) -> Column:
+    """``struct(price, next_price, is_valid, n_days)`` of replaying ``days`` with ``grid``.
+
+    One expression, so a later filter or projection that reads several fields does
+    not repeat the replay.
+    """
+    def with_grid_(g: Column) -> Column:
+        def with_path(path: Column) -> Column:
+            last = F.element_at(path, -1)
+            chosen = F.element_at(g, last["h"] + 1)
+            return F.struct(last["price"].alias("price"), last["next_price"].alias("next_price"),
+                            F.when(last["h"].isNotNull(), is_demand_curve(chosen["a"], chosen["b"]))
+                            .alias("is_valid"),
+                            F.size(path).cast("int").alias("n_days"))
+        return let(replay(days, g, threshold), with_path)
+    return let(grid, with_grid_)
 
 
 def best_hypothesis(daily: DataFrame, fit: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -162,7 +177,7 @@ def best_hypothesis(daily: DataFrame, fit: DataFrame, keys: Sequence[str] = KEYS
     grids = with_grid(fit, keys)
     best = _choose(F.col("grid"), F.col("sales_amount"), F.col("price"))
     return (daily.join(grids, list(keys), "inner")
-            .withColumn("_b", best)
+            .select(*keys, "date", best.alias("_b"))
             .select(*keys, "date", F.col("_b.h").alias("h"), F.col("_b.err").alias("error"),
                     F.col("_b.p_opt").alias("p_opt")))
 

@@ -84,22 +84,20 @@ def _top(rows: DataFrame, k: int | None) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k).drop("_rank")
 
 
-def _priced(fitted: DataFrame, fittable, reason) -> DataFrame:
-    """Grid, replay and the final row for products whose fit columns are set."""
-    grid = demand.grid_array(fitted)
-    path = F.col("_path")
-    last = F.element_at(path, -1)
-    chosen = F.element_at(F.col("_grid"), last["h"] + 1)
-    ok = fittable
-    return (fitted.withColumn("_grid", F.when(ok, grid))
-            .withColumn("_path", F.when(ok, repricing.replay(F.col("days"), F.col("_grid"))))
-            .select("as_of", sales.PRODUCT_KEY, F.col("as_of").alias("date"),
-                    F.when(ok, last["price"]).alias("price"),
-                    F.when(ok, last["next_price"]).alias("next_price"),
-                    F.when(ok & last["h"].isNotNull(), demand.is_demand_curve(chosen["a"], chosen["b"]))
-                    .when(ok, F.lit(False)).alias("is_valid"),
-                    F.size("days").cast("int").alias("n_days"),
-                    F.when(ok, F.lit(None).cast("string")).otherwise(reason).alias("reason")))
+def _priced(rows: DataFrame, fit: Column, fittable: Column, reason: Column) -> DataFrame:
+    """The result row of every product: replayed with the grid of ``fit`` when fittable.
+
+    The fit, grid and replay form one expression held in one column, so reading its
+    fields, or filtering on them later, never repeats the replay.
+    """
+    res = F.when(fittable, repricing.outcome(F.col("days"), demand.grid_from(fit)))
+    staged = rows.select("as_of", sales.PRODUCT_KEY, res.alias("_res"), F.size("days").cast("int").alias("n_days"),
+                         F.when(fittable, F.lit(None).cast("string")).otherwise(reason).alias("reason"))
+    return staged.select(
+        "as_of", sales.PRODUCT_KEY, F.col("as_of").alias("date"),
+        F.col("_res")["price"].alias("price"), F.col("_res")["next_price"].alias("next_price"),
+        F.when(F.col("_res").isNotNull(), F.coalesce(F.col("_res")["is_valid"], F.lit(False))).alias("is_valid"),
+        "n_days", "reason")
 
 
 def _reason(n: Column, distinct: Column) -> Column:
@@ -117,11 +115,8 @@ def prices_ols(spark: SparkSession, raw: DataFrame, product: DataFrame,
     if names is not None:
         rows = rows.join(names.select(sales.PRODUCT_KEY).distinct(), sales.PRODUCT_KEY, "left_semi")
     rows = _top(rows, k)
-    fittable = demand.ols_fittable()
-    fitted = rows.select("*", *[F.when(fittable, c).alias(name)
-                                for name, c in zip(demand.FIT_COLUMNS[1:], demand.ols_columns()[1:])])
     reason = _reason(F.col("n"), F.coalesce(F.col("x_min") < F.col("x_max"), F.lit(False)))
-    return _priced(fitted, fittable, reason)
+    return _priced(rows, demand.ols_struct(), demand.ols_fittable(), reason)
 
 
 def prices_glm(spark: SparkSession, raw: DataFrame, product: DataFrame,
@@ -131,10 +126,7 @@ def prices_glm(spark: SparkSession, raw: DataFrame, product: DataFrame,
     xs = F.transform("train", lambda p: p["x"])
     distinct = F.coalesce(F.array_min(xs) < F.array_max(xs), F.lit(False))
     fittable = (F.size("train") >= 3) & distinct
-    fit = demand.poisson_columns(F.col("train"))
-    fitted = rows.select("*", *[F.when(fittable, fit[c]).alias(c)
-                                for c in ("slope", "intercept", "slope_se", "intercept_se")])
-    return _priced(fitted, fittable, _reason(F.size("train"), distinct))
+    return _priced(rows, demand.poisson_columns(F.col("train")), fittable, _reason(F.size("train"), distinct))
 
 
 def _single(df: DataFrame) -> DataFrame:
@@ -174,8 +166,7 @@ def weekly_price_backfill(spark: SparkSession, raw: DataFrame, product: DataFram
 def weekly_fit_history(spark: SparkSession, raw: DataFrame, product: DataFrame,
                        run_dates: Sequence[dt.date | str]) -> DataFrame:
     """Least-squares fits of every product at each run date."""
-    rows = product_rows(spark, raw, product, run_dates)
-    return rows.filter(demand.ols_fittable()).select(*RUN_KEYS, *demand.ols_columns())
+    return demand.with_ols_fit(product_rows(spark, raw, product, run_dates), RUN_KEYS)
 
 
 def weekly_top_products_history(spark: SparkSession, raw: DataFrame, product: DataFrame,
@@ -189,9 +180,11 @@ def weekly_top_products_history(spark: SparkSession, raw: DataFrame, product: Da
 def window_fit_coverage(spark: SparkSession, raw: DataFrame, product: DataFrame,
                         run_dates: Sequence[dt.date | str]) -> DataFrame:
     """Per run date: window lines, products, fitted products, day range and negative slopes."""
-    rows = product_rows(spark, raw, product, run_dates)
     fittable = demand.ols_fittable()
-    slope = demand.ols_columns()[1]
+    rows = product_rows(spark, raw, product, run_dates).select(
+        "as_of", "n_lines", "n", fittable.alias("_fitted"), F.when(fittable, demand.ols_struct()).alias("_fit"))
+    fittable = F.col("_fitted")
+    slope = F.col("_fit")["slope"]
     per_run = rows.groupBy("as_of").agg(
         F.sum("n_lines").alias("lines"), F.count("*").alias("products"),
         F.count(F.when(fittable, F.lit(1))).alias("fitted"),

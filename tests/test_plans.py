@@ -44,3 +44,13 @@ def _jobs_for(spark, n_products):
 
 def test_job_count_does_not_grow_with_products(spark):
     assert _jobs_for(spark, 2) == _jobs_for(spark, 40)
+
+
+def test_filters_do_not_multiply_the_replay(spark, sf001):
+    from pyspark.sql import functions as F
+    raw, product = read_table(spark, sf001, "price_history"), read_table(spark, sf001, "product")
+    prices = pricing.catalogue_prices(spark, raw, product, AS_OF)
+    plain = prices._jdf.queryExecution().optimizedPlan().toString()
+    filtered = prices.filter(F.col("price").isNotNull() & (F.col("next_price") > 0))._jdf \
+        .queryExecution().optimizedPlan().toString()
+    assert filtered.count("aggregate(") <= 3 * plain.count("aggregate(")
