@@ -67,14 +67,16 @@ def product_rows(spark: SparkSession, raw: DataFrame, product: DataFrame, run_da
     days = totals.select("as_of", sales.PRODUCT_KEY, "date", "n_lines",
                          F.when(valid, price).alias("price"), F.when(valid, sales_amount).alias("demand"))
     aggs = [F.sum("n_lines").alias("n_lines"),
-            *demand.ols_aggregates(F.col("price"), F.col("demand"), F.col("date")),
-            F.array_sort(F.collect_list(F.when(F.col("price").isNotNull(),
-                                               F.struct("date", "price", "demand")))).alias("days")]
+            *demand.ols_aggregates(F.col("price"), F.col("demand"), F.col("date"))]
+    rows = days.groupBy(*RUN_KEYS).agg(*aggs)
+    # The demand days are collected once, as the fit's points; the replay's days and
+    # the training points are derived from them after the shuffle.
+    extra = [F.transform("pts", lambda p: F.struct(p["date"].alias("date"), p["x"].alias("price"),
+                                                   p["y"].alias("demand"))).alias("days")]
     if seed is not None:
-        is_train = demand.train_flag(seed, F.col(sales.PRODUCT_KEY), F.col("date"))
-        aggs.append(F.array_sort(F.collect_list(F.when(F.col("price").isNotNull() & is_train, F.struct(
-            F.col("date").alias("date"), F.col("price").alias("x"), F.col("demand").alias("y"))))).alias("train"))
-    return days.groupBy(*RUN_KEYS).agg(*aggs)
+        extra.append(F.filter("pts", lambda p: demand.train_flag(seed, F.col(sales.PRODUCT_KEY), p["date"]))
+                     .alias("train"))
+    return rows.select("*", *extra)
 
 
 def _top(rows: DataFrame, k: int | None) -> DataFrame:
