@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    # Let Spark remove checkpoint files once nothing references their data.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
