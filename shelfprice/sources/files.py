@@ -40,12 +40,24 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
     return df if df is not None else spark.createDataFrame([], schema)
 
 
+def _write_tasks(spark: SparkSession) -> int | None:
+    # The session's shuffle partition count, when it is a plain number.
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return None
+
+
 def _balanced(df: DataFrame, partition_by: str) -> DataFrame:
     # Range-partition on the partition column, then a hash of the whole row: each task
     # writes a contiguous run of partitions (few open files, few files per partition)
     # and a partition holding a large share of the rows is split across several tasks.
-    return (df.repartitionByRange(F.col(partition_by), F.xxhash64(*[F.col(c) for c in df.columns]))
-            .sortWithinPartitions(partition_by))
+    # The task count is explicit so adaptive execution does not coalesce a small write
+    # into one task that creates every partition directory in turn.
+    keys = [F.col(partition_by), F.xxhash64(*[F.col(c) for c in df.columns])]
+    tasks = _write_tasks(df.sparkSession)
+    ranged = df.repartitionByRange(tasks, *keys) if tasks else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(partition_by)
 
 
 def _arranged(df: DataFrame, partition_by: str, small: bool) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfprice import schemas
 from shelfprice.operators import sales
 from shelfprice.plans import storage
+from shelfprice.sources import files
 from shelfprice.sources.files import load_category_csv
 from tests.builders import LOAD, line, products, sales as sales_df
 
@@ -84,15 +85,15 @@ def _raw_lines(spark):
 
 
 def test_ingest_quarantines_and_reruns_cleanly(spark, tmp_path):
-    files = str(tmp_path / "raw")
-    _raw_lines(spark).write.parquet(files)
+    raw_dir = str(tmp_path / "raw")
+    _raw_lines(spark).write.parquet(raw_dir)
     prod = products(spark, [(1, "p", 1)])
     acc, held = str(tmp_path / "accepted"), str(tmp_path / "quarantine")
-    first = sorted((r.ph_id, r.price) for r in storage.sales_ingest(spark, files, prod, acc, held).collect())
+    first = sorted((r.ph_id, r.price) for r in storage.sales_ingest(spark, raw_dir, prod, acc, held).collect())
     assert first == [(1, 10.0), (3, 13.0), (4, 9.0)]
     quarantined = storage.read_quarantine(spark, held).collect()
     assert [(r.ph_id, r.reason) for r in quarantined] == [(2, "unknown_product")]
-    again = sorted((r.ph_id, r.price) for r in storage.sales_ingest(spark, files, prod, acc, held).collect())
+    again = sorted((r.ph_id, r.price) for r in storage.sales_ingest(spark, raw_dir, prod, acc, held).collect())
     assert again == first and storage.read_quarantine(spark, held).count() == 1
     assert any(n.startswith("date=") for n in os.listdir(acc))
 
@@ -106,3 +107,15 @@ def test_upsert_merge_equals_dedupe_for_any_cutoff(spark, tmp_path):
         sales.current_lines(raw.filter(F.col("loaded_at") <= cut)).write.partitionBy("date").parquet(target)
         merged = storage.sales_upsert_merge(spark, raw.filter(F.col("loaded_at") > cut), target)
         assert sorted(tuple(r) for r in merged.collect()) == expected
+
+
+def test_partitioned_write_spreads_dates_over_session_tasks(spark, tmp_path):
+    # Forty small dates: adaptive coalescing would fold them into one writing task.
+    rows = sales_df(spark, [line(i, i % 40, 1.0, 1.0, 1, product_id=i % 3 + 1) for i in range(400)])
+    arranged = files._balanced(rows, "date")
+    assert arranged.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = str(tmp_path / "lines")
+    files.overwrite_partitions(rows, path, "date")
+    back = spark.read.parquet(path)
+    assert back.count() == 400
+    assert back.select("date").distinct().count() == 40
