@@ -16,10 +16,6 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # The per-product fit and grid stages are CPU-heavy over a few MB of shuffled
-    # rows; a 1 MB floor on coalesced partitions would put them on one or two cores.
-    # Large shuffles are sized by the advisory partition size and never reach it.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
