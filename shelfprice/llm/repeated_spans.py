@@ -9,19 +9,24 @@ settle all their strings together, and only strings near the edge of a repeat ar
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shelfprice.llm.text_batches import RangeHashes, slices, utf8
-from shelfprice.session import materialize
+from shelfprice.llm.workers import saved
 
 ANCHOR = 32
 #: Positions carry 23 bits of a hash of the text above the byte offset, so different texts under one doc_id stay apart.
 OFFSET_BITS = 40
 _OFFSETS = (1 << OFFSET_BITS) - 1
+#: What is known of a run of strings: all occur earlier, or some may.
+EARLIER, OPEN = 0, 1
 
 
 def spans(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, RangeHashes]:
@@ -65,38 +70,40 @@ def _anchored(size: int):
 
 
 def _settle(batches):
-    """Rows sorted by (anchor, span, doc, at): repeated spans are settled, first spans of a shared anchor stay open.
+    """Rows sorted by (anchor, span, doc, at): repeated spans are earlier, first spans of a shared anchor stay open.
 
-    Keeps the last row of each batch and one waiting row, so a group of any size streams through.
+    Keeps the last place of each batch and one waiting row, so a group of any size streams through.
     """
-    seen_anchor = seen_span = seen_place = None  # the current group's anchor and span, and where the span is first
+    seen_anchor = seen_span = place = None  # the current group's anchor and span, and where the span is first
     waiting = None  # the only span of its anchor so far
     for batch in batches:
         anchor, span, doc, at, more = (c.to_numpy() for c in batch.columns)
-        n = len(anchor)
-        if not n:
+        if not len(anchor):
             continue
         joins_anchor = np.concatenate([[anchor[0] == seen_anchor], anchor[1:] == anchor[:-1]])
         joins_span = joins_anchor & np.concatenate([[span[0] == seen_span], span[1:] == span[:-1]])
-        head = np.maximum.accumulate(np.where(joins_span, -1, np.arange(n)))
-        own = np.maximum(head, 0)
-        first_doc = np.where(head < 0, seen_place[0] if seen_place else 0, doc[own])
-        first_at = np.where(head < 0, seen_place[1] if seen_place else 0, at[own])
-        covered = joins_span & ((doc != first_doc) | (at != first_at))
+        first_doc, first_at, later = _later(joins_span, doc, at, place)
         heads = np.flatnonzero(~joins_span)
         follows = joins_anchor[heads]  # a second or later span of its anchor
-        shared = follows | np.append(follows[1:], False)
-        rows = np.concatenate([np.flatnonzero(covered), heads[shared]])
-        is_open = np.arange(len(rows)) >= covered.sum()
-        out = [doc[rows], at[rows], more[rows], is_open]
-        if waiting is not None and len(heads) and follows[0]:
-            out = [np.append(c, v) for c, v in zip(out, (*waiting, True))]
+        is_open = follows | np.append(follows[1:], False)
+        rows = np.concatenate([later, heads[is_open]])
+        out = [doc[rows], at[rows], more[rows], np.repeat([EARLIER, OPEN], [len(later), is_open.sum()])]
         if len(heads):
+            if waiting and follows[0]:
+                out = [np.append(c, v) for c, v in zip(out, (*waiting, OPEN))]
             i = heads[-1]
-            waiting = None if shared[-1] else (doc[i], at[i], more[i])
-        seen_anchor, seen_span, seen_place = anchor[-1], span[-1], (first_doc[-1], first_at[-1])
-        yield pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1]), pa.array(out[2].astype(np.int32)), pa.array(out[3].astype(bool))],
-                                         names=["doc", "at", "more", "open"])
+            waiting = None if is_open[-1] else (doc[i], at[i], more[i])
+        seen_anchor, seen_span, place = anchor[-1], span[-1], (first_doc[-1], first_at[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                                         names=["doc", "at", "more", "kind"])
+
+
+def _later(joins: np.ndarray, doc: np.ndarray, at: np.ndarray, place: tuple | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each row's group is first, and the rows that lie elsewhere; ``place`` begins a group of the batch before."""
+    head = np.maximum.accumulate(np.where(joins, -1, np.arange(len(joins))))
+    own = np.maximum(head, 0)
+    first_doc, first_at = (np.where(head < 0, place[i] if place else 0, c[own]) for i, c in enumerate((doc, at)))
+    return first_doc, first_at, np.flatnonzero(joins & ((doc != first_doc) | (at != first_at)))
 
 
 def _repeats(batches):
@@ -104,82 +111,95 @@ def _repeats(batches):
     seen = place = None
     for batch in batches:
         string, doc, at = (c.to_numpy() for c in batch.columns)
-        n = len(string)
-        if not n:
+        if not len(string):
             continue
         joins = np.concatenate([[string[0] == seen], string[1:] == string[:-1]])
-        head = np.maximum.accumulate(np.where(joins, -1, np.arange(n)))
-        own = np.maximum(head, 0)
-        first_doc = np.where(head < 0, place[0] if place else 0, doc[own])
-        first_at = np.where(head < 0, place[1] if place else 0, at[own])
-        rows = np.flatnonzero(joins & ((doc != first_doc) | (at != first_at)))
+        first_doc, first_at, later = _later(joins, doc, at, place)
         seen, place = string[-1], (first_doc[-1], first_at[-1])
-        yield pa.RecordBatch.from_arrays([pa.array(doc[rows]), pa.array(at[rows]), pa.array(np.zeros(len(rows), np.int32))],
-                                         names=["doc", "at", "more"])
+        yield pa.RecordBatch.from_arrays([pa.array(doc[later]), pa.array(at[later])], names=["doc", "at"])
 
 
-def _ranges(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows' lists of string starts: (row, first, last), as bytes of the row's text."""
-    lists = batch.column("starts")
+def _runs(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A column of run lists: row, first and last string start in the row's text, and kind; see ``_listed``."""
+    lists = batch.column(name)
     row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().fill_null(0).to_numpy())
     flat = lists.flatten().to_numpy()
-    # first start and run length share one number, see _listed
-    return row, (flat >> 16) & _OFFSETS, ((flat >> 16) & _OFFSETS) + (flat & 0xFFFF)
+    return row, flat >> 18, (flat >> 18) + (flat >> 2 & 0xFFFF), flat & 3
+
+
+def _listed(places: DataFrame, more: Column, kind: Column) -> DataFrame:
+    """One row per document version with all its runs, each as one number: first start, further starts and kind."""
+    run = F.shiftleft(F.col("at").bitwiseAND(F.lit(_OFFSETS)), 18) + F.shiftleft(more, 2) + kind
+    return places.groupBy("doc", F.shiftright("at", OFFSET_BITS).alias("version")).agg(F.collect_list(run).alias("runs"))
 
 
 def _strings(size: int):
+    """Every string of the open runs."""
     def expand(batches):
-        for batch in slices(batches):
+        for batch in _texts(batches):
             data, bounds = utf8(batch.column("text"))
-            row, first, last = _ranges(batch)
-            width = last - first + 1
-            start = np.repeat(bounds[row] + first, width) + np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
-            doc, at = _places(batch, start, bounds)
-            yield pa.RecordBatch.from_arrays([pa.array(RangeHashes(data).of(start, start + size).view(np.int64)), doc, pa.array(at)],
+            row, first, last, kind = _runs(batch, "runs")
+            row, first, width = (c[kind == OPEN] for c in (row, first, last - first + 1))
+            string = np.repeat(bounds[row] + first - (np.cumsum(width) - width), width) + np.arange(width.sum())
+            doc, at = _places(batch, string, bounds)
+            yield pa.RecordBatch.from_arrays([pa.array(RangeHashes(data).of(string, string + size).view(np.int64)), doc, pa.array(at)],
                                              names=["string", "doc", "at"])
     return expand
 
 
-def _listed(places: DataFrame) -> DataFrame:
-    """One row per document version with all its string starts."""
-    offset = F.col("at").bitwiseAND(F.lit(_OFFSETS))
-    return places.groupBy("doc", F.shiftright("at", OFFSET_BITS).alias("version")).agg(
-        F.collect_list(F.shiftleft(offset, 16) + F.col("more")).alias("starts"))
+def _packed(docs: DataFrame) -> DataFrame:
+    """The documents with compressed texts, for joins that have to move them, and with what places a document:
+    ``doc``, its id with null first, and ``version``, a hash of its text."""
+    def pack(batches):
+        press = zstandard.ZstdCompressor(level=1)
+        for batch in slices(batches):
+            texts = [press.compress(t.encode()) if t else None for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()) if n == "text" else batch.column(n) for n in names], names=names)
+
+    names = ["doc", "version", *docs.columns]
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
+                       F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 41).alias("version"), *docs.columns)
+    return docs.mapInArrow(pack, StructType([StructField("text", BinaryType()) if f.name == "text" else f for f in docs.schema]))
 
 
-def find_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
-    """Starts of all ``size``-byte strings that also start earlier: (doc, version, starts), for ``versioned`` documents."""
-    anchors = docs.mapInArrow(_anchored(size), "anchor long, span long, doc long, at long, more int")
-    order = ["anchor", "span", "doc", "at"]
-    settled = materialize(anchors.repartition("anchor").sortWithinPartitions(*order).mapInArrow(
-        _settle, "doc long, at long, more int, open boolean"))
-    edges = docs.join(_listed(settled.where("open")), ["doc", "version"])
-    strings = edges.mapInArrow(_strings(size), "string long, doc long, at long")
-    rest = strings.repartition("string").sortWithinPartitions("string", "doc", "at").mapInArrow(_repeats, "doc long, at long, more int")
-    return _listed(settled.where("not open").select("doc", "at", "more").union(rest))
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Undo ``_packed``, some rows at a time."""
+    press = zstandard.ZstdDecompressor()
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            texts = pa.array([press.decompress(t).decode() if t else "" for t in part.column("text").to_pylist()], pa.string())
+            yield from slices([part.set_column(part.schema.get_field_index("text"), "text", texts)])
 
 
-def versioned(docs: DataFrame) -> DataFrame:
-    """Adds what places a document: ``doc``, its id with null first, and ``version``, a hash of its text."""
-    return (docs.withColumn("text", F.coalesce("text", F.lit("")))
-            .withColumn("doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
-            .withColumn("version", F.shiftrightunsigned(F.xxhash64("text"), 41)))
+def _with_repeats(docs: DataFrame, size: int) -> DataFrame:
+    """Packed documents with ``runs`` and ``singles``: starts of the strings that also start earlier."""
+    packed = _packed(docs)
+    plain = docs.select("doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
+    plain = plain.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
+                         F.shiftrightunsigned(F.xxhash64("text"), 41).alias("version"), "text")
+    anchors = plain.mapInArrow(_anchored(size), "anchor long, span long, doc long, at long, more int")
+    settled = (anchors.repartition("anchor").sortWithinPartitions("anchor", "span", "doc", "at")
+               .mapInArrow(_settle, "doc long, at long, more int, kind int"))
+    shared = saved(_listed(settled, F.col("more").cast("long"), F.col("kind")), "shared-runs")
+    edges = packed.select("doc", "version", "text").join(shared.where(F.exists("runs", lambda r: r.bitwiseAND(F.lit(3)) == OPEN)), ["doc", "version"])
+    strings = edges.mapInArrow(_strings(size), "string long, doc long, at long")
+    singles = strings.repartition("string").sortWithinPartitions("string", "doc", "at").mapInArrow(_repeats, "doc long, at long")
+    singles = saved(_listed(singles, F.lit(0).cast("long"), F.lit(EARLIER)).withColumnRenamed("runs", "singles"), "single-strings")
+    earlier = shared.select("doc", "version", F.filter("runs", lambda r: r.bitwiseAND(F.lit(3)) == EARLIER).alias("runs"))
+    return packed.join(earlier.join(singles, ["doc", "version"], "full"), ["doc", "version"], "left")
 
 
-def kept_bytes(data: np.ndarray, bounds: np.ndarray, row: np.ndarray, first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+def _kept(batch: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """Flags of the bytes that no repeated string covers."""
     change = np.zeros(len(data) + 1, np.int64)
-    np.add.at(change, bounds[row] + first, 1)
-    np.add.at(change, bounds[row] + last + size, -1)
+    for name in ("runs", "singles"):
+        row, first, last, _ = _runs(batch, name)
+        np.add.at(change, bounds[row] + first, 1)
+        np.add.at(change, bounds[row] + last + size, -1)
     return np.cumsum(change)[:-1] == 0
 
 
-def _with_repeats(docs: DataFrame, size: int) -> DataFrame:
-    docs = versioned(docs)
-    repeats = find_repeats(docs.select("doc", "version", "text"), size)
-    return docs.join(repeats, ["doc", "version"], "left")
-
-
 def removal_report(docs: DataFrame, size: int = 100) -> DataFrame:
     """Per document: its UTF-8 bytes, those removed, the runs they form and the SHA-256 of what is left.
 
@@ -188,9 +208,9 @@ def removal_report(docs: DataFrame, size: int = 100) -> DataFrame:
     an id are ordered by a hash of their text, and equal rows count as one document.
     """
     def report(batches):
-        for batch in slices(batches):
+        for batch in _texts(batches):
             data, bounds = utf8(batch.column("text"))
-            keep = kept_bytes(data, bounds, *_ranges(batch), size)
+            keep = _kept(batch, data, bounds, size)
             begins = ~keep & np.concatenate([[True], keep[:-1]]) if len(keep) else keep
             inner = bounds[:-1][np.diff(bounds) > 0]
             begins[inner] = ~keep[inner]
@@ -200,7 +220,7 @@ def removal_report(docs: DataFrame, size: int = 100) -> DataFrame:
                 [batch.column("doc_id").cast(pa.int64()), *(pa.array(x[bounds[1:]] - x[bounds[:-1]], pa.int64()) for x in (np.arange(len(data) + 1), gone, runs)),
                  pa.array(sums)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    found = _with_repeats(docs.select("doc_id", "text"), size).select("doc_id", "text", "starts")
+    found = _with_repeats(docs.select("doc_id", "text"), size).select("doc_id", "text", "runs", "singles")
     return found.mapInArrow(report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -210,9 +230,9 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
     All other columns are kept as they are. Null texts become empty.
     """
     def cut(batches):
-        for batch in slices(batches):
+        for batch in _texts(batches):
             data, bounds = utf8(batch.column("text"))
-            keep = kept_bytes(data, bounds, *_ranges(batch), size)
+            keep = _kept(batch, data, bounds, size)
             lead = np.flatnonzero((data & 0xC0) != 0x80)
             if len(lead):
                 keep = np.repeat(np.add.reduceat(keep, lead, dtype=np.int64) > 0, np.diff(np.append(lead, len(data))))
@@ -222,5 +242,5 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     names = docs.columns
-    found = _with_repeats(docs, size).select(*names, "starts")
+    found = _with_repeats(docs, size).select(*names, "runs", "singles")
     return found.mapInArrow(cut, docs.schema)

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 import shelfprice
+from shelfprice.session import scratch_path
 
 _sent: set[str] = set()
 
@@ -27,3 +28,15 @@ def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored table, read by tasks that can import this package."""
     send_package(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table, compressed, to the shared scratch folder and read it back.
+
+    Spark deletes the shuffle files behind it once the JVM has collected their owners, which this asks for at once: the next
+    step of a large job then has the disk for itself.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return df.sparkSession.read.schema(df.schema).parquet(path)
