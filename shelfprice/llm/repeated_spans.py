@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from shelfprice.llm.text_batches import RangeHashes, slices, utf8
+from shelfprice.llm.text_batches import RangeHashes, mix, slices, utf8
 from shelfprice.llm.workers import saved
 
 ANCHOR = 32
@@ -50,22 +50,33 @@ def spans(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray,
     return starts[new], starts[np.append(new[1:], len(starts)) - 1], anchor[new], hashes
 
 
-def _places(batch: pa.RecordBatch, starts: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _places(batch: pa.RecordBatch, starts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Document and position columns for byte starts of a slice."""
     doc = np.searchsorted(bounds, starts, side="right") - 1
     ids = batch.column("doc").to_numpy()
-    return pa.array(ids[doc]), (batch.column("version").to_numpy()[doc] << OFFSET_BITS) + starts - bounds[doc]
+    return ids[doc], (batch.column("version").to_numpy()[doc] << OFFSET_BITS) + starts - bounds[doc]
 
 
 def _anchored(size: int):
+    """Rows for all runs: anchor and span hash, the span's low 16 bits being its further starts, and the place.
+
+    Copies of a span within a slice are settled here: all but the first get a span hash of zero and an anchor of their own, so a
+    passage in a third of all documents does not meet in one task.
+    """
     def find(batches):
         for batch in slices(batches):
             data, bounds = utf8(batch.column("text"))
             first, last, anchor, hashes = spans(data, bounds, size)
             doc, at = _places(batch, first, bounds)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.of(anchor, anchor + ANCHOR).view(np.int64)), pa.array(hashes.of(first, last + size).view(np.int64)),
-                 doc, pa.array(at), pa.array((last - first).astype(np.int32))], names=["anchor", "span", "doc", "at", "more"])
+            more = (last - first).astype(np.uint64)
+            span = (hashes.of(first, last + size) | np.uint64(1 << 16)) & ~np.uint64(0xFFFF) | more
+            anchor = hashes.of(anchor, anchor + ANCHOR)
+            order = np.lexsort((at, doc, span, anchor))
+            joins = np.append(False, (anchor[order][1:] == anchor[order][:-1]) & (span[order][1:] == span[order][:-1]))
+            later = order[_later(joins, doc[order], at[order], None)[2]]
+            span[later], anchor[later] = more[later], mix(anchor[later] + at[later].astype(np.uint64) + mix(doc[later].astype(np.uint64)))
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(span.view(np.int64)), pa.array(doc), pa.array(at)],
+                                             names=["anchor", "span", "doc", "at"])
     return find
 
 
@@ -77,12 +88,14 @@ def _settle(batches):
     seen_anchor = seen_span = place = None  # the current group's anchor and span, and where the span is first
     waiting = None  # the only span of its anchor so far
     for batch in batches:
-        anchor, span, doc, at, more = (c.to_numpy() for c in batch.columns)
+        anchor, span, doc, at = (c.to_numpy() for c in batch.columns)
         if not len(anchor):
             continue
         joins_anchor = np.concatenate([[anchor[0] == seen_anchor], anchor[1:] == anchor[:-1]])
         joins_span = joins_anchor & np.concatenate([[span[0] == seen_span], span[1:] == span[:-1]])
+        more = span & 0xFFFF
         first_doc, first_at, later = _later(joins_span, doc, at, place)
+        later = np.union1d(later, np.flatnonzero(span == more))
         heads = np.flatnonzero(~joins_span)
         follows = joins_anchor[heads]  # a second or later span of its anchor
         is_open = follows | np.append(follows[1:], False)
@@ -142,7 +155,7 @@ def _strings(size: int):
             row, first, width = (c[kind == OPEN] for c in (row, first, last - first + 1))
             string = np.repeat(bounds[row] + first - (np.cumsum(width) - width), width) + np.arange(width.sum())
             doc, at = _places(batch, string, bounds)
-            yield pa.RecordBatch.from_arrays([pa.array(RangeHashes(data).of(string, string + size).view(np.int64)), doc, pa.array(at)],
+            yield pa.RecordBatch.from_arrays([pa.array(RangeHashes(data).of(string, string + size).view(np.int64)), pa.array(doc), pa.array(at)],
                                              names=["string", "doc", "at"])
     return expand
 
@@ -178,7 +191,7 @@ def _with_repeats(docs: DataFrame, size: int) -> DataFrame:
     plain = docs.select("doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
     plain = plain.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
                          F.shiftrightunsigned(F.xxhash64("text"), 41).alias("version"), "text")
-    anchors = plain.mapInArrow(_anchored(size), "anchor long, span long, doc long, at long, more int")
+    anchors = plain.mapInArrow(_anchored(size), "anchor long, span long, doc long, at long")
     settled = (anchors.repartition("anchor").sortWithinPartitions("anchor", "span", "doc", "at")
                .mapInArrow(_settle, "doc long, at long, more int, kind int"))
     shared = saved(_listed(settled, F.col("more").cast("long"), F.col("kind")), "shared-runs")
