@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.llm.text_batches import slices
 
-#: Letters whose lower case and byte form need no context, then at most one mark.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Letters whose lower case and byte form need no context.
+_LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Marks that a tokenizer takes as one run after a word; an apostrophe may begin an ending instead.
+_MARKS = "".join(c for c in string.punctuation if c != "'")
 
 
 def default_tokenizer() -> str:
@@ -36,7 +39,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 class ChunkEncoder:
     """Encodes texts as little-endian 32-bit ids, remembering up to ``keep`` chunks."""
 
-    def __init__(self, spec: str, keep: int = 400_000):
+    def __init__(self, spec: str, keep: int = 500_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.whole = Tokenizer.from_str(spec)
@@ -46,7 +49,7 @@ class ChunkEncoder:
         self.keep = keep
         self.known: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
-        self.marks = {m: self._ids(self.whole, [m])[0] for m in (".", ",")} | {"": b""}
+        self.marks: dict[str, bytes] = {"": b""}
         probe = "Añb, cd.\nef"
         if self.encode([probe])[0] != np.array(self.whole.encode(probe, add_special_tokens=False).ids, "<u4").tobytes():
             raise ValueError("the tokenizer must lower-case texts, drop white space and split marks from letters")
@@ -59,28 +62,29 @@ class ChunkEncoder:
         return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _learn(self, chunks: set[str]) -> None:
-        if len(self.known) + len(chunks) > self.keep:
-            self.known.clear()
-            self.stems.clear()
-        plain, other = {}, []
+        plain, stems, ends, other = [], [], [], []
         for chunk in chunks:
-            if found := _PLAIN.fullmatch(chunk):
-                plain[chunk] = (found[1].lower(), found[2])
+            stem = chunk.rstrip(_MARKS)
+            if stem.isalpha() and (stem.isascii() or _LATIN.fullmatch(stem)):
+                plain.append(chunk)
+                stems.append(stem.lower())
+                ends.append(chunk[len(stem):])
             else:
                 other.append(chunk)
-        stems = list({stem for stem, _ in plain.values()}.difference(self.stems))
-        self.stems.update(zip(stems, self._ids(self.letters, stems)))
-        self.known.update((chunk, self.stems[stem] + self.marks[mark]) for chunk, (stem, mark) in plain.items())
+        if len(self.stems) > self.keep:
+            self.stems.clear()
+        for known, tokenizer, parts in ((self.stems, self.letters, stems), (self.marks, self.whole, ends)):
+            new = list(set(parts).difference(known))
+            known.update(zip(new, self._ids(tokenizer, new)))
+        self.known.update(zip(plain, map(bytes.__add__, map(self.stems.__getitem__, stems), map(self.marks.__getitem__, ends))))
         self.known.update(zip(other, self._ids(self.whole, other)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [text.split(" ") for text in texts]
+        parts = [text.replace("\n", " ").split(" ") for text in texts]
         new = set().union(*parts)
-        if not new <= self.known.keys():
-            if len(self.known) + len(new) > self.keep:
-                self._learn(new)
-            else:
-                self._learn(new.difference(self.known))
+        if len(self.known) > self.keep:
+            self.known.clear()
+        self._learn(new.difference(self.known))
         return [b"".join(map(self.known.__getitem__, part)) for part in parts]
 
 
