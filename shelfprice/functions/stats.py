@@ -1,70 +1,39 @@
 """Student-t quantiles for confidence intervals.
 
 Spark SQL has no inverse t distribution. The quantile depends only on the degrees
-of freedom, and a fit over a window of ``d`` days has at most ``d - 2`` of them,
-so the needed values are computed once on the driver with the standard library
-and enter the plan as a literal array indexed by the degrees of freedom.
+of freedom, so the driver computes those of short series once and they enter the
+plan as a literal array; for longer series a power series in 1 / df is exact to
+double precision.
 """
 
 from __future__ import annotations
 
 import math
 from functools import lru_cache
+from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the regularised incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 1000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
-
-
-def _betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+# Degrees of freedom up to which quantiles are tabulated.
+TABLE_DF = 400
 
 
 def t_cdf(t: float, df: int) -> float:
-    """Cumulative distribution function of Student's t with ``df`` degrees of freedom."""
-    x = df / (df + t * t)
-    tail = 0.5 * _betainc(df / 2.0, 0.5, x)
-    return 1.0 - tail if t >= 0 else tail
+    """Cumulative distribution function of Student's t for a whole number of degrees of freedom.
+
+    With ``angle = atan(t / sqrt(df))`` the central probability is a finite sum of
+    powers of the cosine.
+    """
+    angle = math.atan(t / math.sqrt(df))
+    sine, cosine = math.sin(angle), math.cos(angle)
+    odd = df % 2
+    term, total = (cosine if odd else 1.0), 0.0
+    for power in range(odd, df - 1, 2):
+        total += term
+        term *= cosine * cosine * (power + 1) / (power + 2)
+    central = 2 / math.pi * (angle + sine * total) if odd else sine * total
+    return 0.5 + central / 2
 
 
 @lru_cache(maxsize=None)
@@ -72,26 +41,23 @@ def t_quantile(p: float, df: int) -> float:
     """Quantile of Student's t for probability ``0.5 < p < 1``, by bisection to full precision."""
     if not 0.5 < p < 1.0 or df < 1:
         raise ValueError("need 0.5 < p < 1 and df >= 1")
-    lo, hi = 0.0, 1.0
-    while t_cdf(hi, df) < p:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_cdf(mid, df) < p:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-15 * max(1.0, hi):
-            break
-    return 0.5 * (lo + hi)
-
-
-def t_quantile_column(df: Column, p: float = 0.975, max_df: int = 400) -> Column:
-    """``t_quantile(p, df)`` for an integer column, null outside ``1..max_df``.
-
-    ``max_df`` bounds the literal table; pricing windows have at most 35 days,
-    so the default covers every fit the jobs make with room to spare.
-    """
-    table = [t_quantile(p, k) for k in range(1, max_df + 1)]
-    arr = F.array(*[F.lit(v) for v in table])
-    return F.when((df >= 1) & (df <= max_df), F.try_element_at(arr, df.cast("int")))
+    low, high = 0.0, 1.0
+    while t_cdf(high, df) < p:
+        high *= 2.0
+    while (middle := (low + high) / 2) not in (low, high):
+        low, high = (middle, high) if t_cdf(middle, df) < p else (low, middle)
+    return middle
+
+
+def _series_terms(p: float) -> list[float]:
+    # Coefficients of 1, 1/df, 1/df^2, ... in the quantile's expansion around the normal quantile z.
+    z = NormalDist().inv_cdf(p)
+    return [z, (z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96, (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+            (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160]
+
+
+def t_quantile_column(df: Column, p: float = 0.975) -> Column:
+    """``t_quantile(p, df)`` for an integer column, null below one degree of freedom."""
+    table = F.array(*[F.lit(t_quantile(p, k)) for k in range(1, TABLE_DF + 1)])
+    series = sum(F.lit(c) / F.pow(df.cast("double"), F.lit(i)) for i, c in enumerate(_series_terms(p)))
+    return F.when(df > TABLE_DF, series).when(df >= 1, F.try_element_at(table, df.cast("int")))

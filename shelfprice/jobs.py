@@ -109,7 +109,7 @@ def unknown_product_sales(spark: SparkSession, folder: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate price percentiles of every product over all history."""
     raw = _raw(spark, folder)
-    return sketches.approx_price_quantiles(sales.current_lines(raw), _product(spark, folder), raw=raw)
+    return sketches.approx_price_quantiles(sales.current_lines(raw), _product(spark, folder))
 
 
 def approx_distinct_stores(spark: SparkSession, folder: str) -> DataFrame:

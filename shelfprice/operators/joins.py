@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.001
+HOT_SHARE = 0.00001
+# Rows without a key match nothing, so any number of salts spreads them.
+NULL_SALTS = 10_000
 ROWS_PER_TASK = 10_000_000
 
 
@@ -44,7 +46,8 @@ def join_unique_dimension(facts: DataFrame, dimension: DataFrame, key: str, how:
     hot = F.broadcast(hot_keys(source, key, hot_share, rows_per_task))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (facts.join(hot, key, "left")
-                    .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                    .withColumn("_salt", F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(NULL_SALTS)).cast("int"))
+                                .when(F.col("_salts").isNull(), F.lit(0))
                                 .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
                     .drop("_salts"))
     salted_dim = (dimension.join(hot, key, "left")

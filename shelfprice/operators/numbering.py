@@ -13,28 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33
-
-# Row counts up to this bound are numbered in one window; larger sets use partition offsets.
-SMALL_ROWS = 100_000
+from shelfprice.session import materialize
 
+_POSITION_BITS = 33
 
-def number_rows(df: DataFrame, order_by: Sequence[Column | str], start: Column | int = 0,
-                name: str = "r", max_rows: int | None = None) -> DataFrame:
-    """Add ``name = start + 1, start + 2, ...`` following ``order_by`` (which must be a total order).
 
-    ``max_rows`` is an upper bound on the row count that the caller can guarantee
-    (for example ``k`` rows per run date); small bounded sets are numbered with a
-    single ``row_number()`` window.
-    """
+def number_rows(df: DataFrame, order_by: Sequence[Column | str], start: Column | int = 0, name: str = "r") -> DataFrame:
+    """Add ``name = start + 1, start + 2, ...`` following ``order_by`` (which must be a total order)."""
     base = start if isinstance(start, Column) else F.lit(int(start))
-    if max_rows is not None and max_rows <= SMALL_ROWS:
-        return df.withColumn(name, (base + F.row_number().over(Window.orderBy(*order_by))).cast("bigint"))
     ordered = (df.orderBy(*order_by)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()
                            .bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
-    fixed = ordered.checkpoint(eager=True)
+    fixed = materialize(ordered)
     sizes = fixed.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))

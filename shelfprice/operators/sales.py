@@ -35,10 +35,10 @@ def current_lines(raw: DataFrame, lo: dt.date | str | None = None,
 
     Over the whole table this is one shuffle by ``ph_id`` and a ``row_number()``.
     With a date range, only rows in the range are read in full (the filter reaches
-    the Parquet scan); the latest load time per line id comes from a two-column scan
-    of the whole table, which Spark's runtime Bloom filter narrows to the range's line
-    ids on large tables. A row in the range is current exactly when its load time is
-    that latest one, so a line corrected to another date leaves the range as it should.
+    the Parquet scan); the latest load time per line id comes from the rows loaded no
+    earlier than the range's first row, since an older load cannot supersede any of
+    them. A row in the range is current exactly when its load time is that latest
+    one, so a line corrected to another date leaves the range as it should.
     """
     if lo is None and hi is None:
         latest_first = Window.partitionBy("ph_id").orderBy(F.col("loaded_at").desc())
@@ -50,7 +50,8 @@ def current_lines(raw: DataFrame, lo: dt.date | str | None = None,
     if hi is not None:
         hi_lit = F.lit(dates.as_date(hi))
         rows = rows.filter(F.col("date") <= hi_lit if hi_inclusive else F.col("date") < hi_lit)
-    latest = (raw.select(F.col("ph_id").alias("_ph"), F.col("loaded_at").alias("_la"))
+    first_load = rows.select(F.min("loaded_at")).scalar()
+    latest = (raw.filter(F.col("loaded_at") >= first_load).select(F.col("ph_id").alias("_ph"), F.col("loaded_at").alias("_la"))
               .groupBy("_ph").agg(F.max("_la").alias("_la")))
     cur = rows.join(latest, (rows["ph_id"] == latest["_ph"]) & (rows["loaded_at"] == latest["_la"]),
                     "left_semi")

@@ -2,36 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions import dates
-from shelfprice.operators.joins import join_unique_dimension
 from shelfprice.operators.sales import PRODUCT_KEY, keyed_products
 
-# Relative rank error of the percentile sketch (1 / accuracy).
-PERCENTILE_ACCURACY = 1000
+SHARES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
-def approx_price_quantiles(lines: DataFrame, product: DataFrame, accuracy: int = PERCENTILE_ACCURACY,
-                           raw: DataFrame | None = None) -> DataFrame:
-    """Approximate 10th, 50th and 90th percentiles of each product's line prices.
+def approx_price_quantiles(lines: DataFrame, product: DataFrame) -> DataFrame:
+    """The 10th, 50th and 90th percentiles of each product's line prices.
 
-    ``percentile_approx`` returns prices that occur in the data, within ``1/accuracy``
-    of the requested rank. Its sketches merge map-side, so a hot product is
-    summarised in every task before anything is shuffled by product name; the
-    line-level product join broadcasts the rows of hot product ids (counted on
-    ``raw`` when given, the table ``lines`` comes from).
+    Each is the lowest price that at least this share of the lines does not exceed. Lines are
+    first counted per product id and price, so the product join and the running counts
+    see each price once, however many lines a product has.
     """
-    priced = (lines.filter(F.col("price").isNotNull())
-              .select("product_id", F.col("price").cast("double").alias("price")))
-    named = join_unique_dimension(priced, keyed_products(product).select("product_id", PRODUCT_KEY), "product_id",
-                                  hot_from=raw)
-    q = F.percentile_approx("price", [0.1, 0.5, 0.9], accuracy)
-    return (named.groupBy(PRODUCT_KEY)
-            .agg(F.count("*").alias("n_lines"), q.alias("_q"))
-            .select(PRODUCT_KEY, "n_lines", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
-                    F.col("_q")[2].alias("p90")))
+    counts = (lines.filter(F.col("price").isNotNull() & F.col("product_id").isNotNull())
+              .groupBy("product_id", F.col("price").cast("double").alias("price")).agg(F.count("*").alias("_n")))
+    named = (counts.join(keyed_products(product).select("product_id", PRODUCT_KEY), "product_id")
+             .groupBy(PRODUCT_KEY, "price").agg(F.sum("_n").alias("_n")))
+    upward = Window.partitionBy(PRODUCT_KEY).orderBy("price")
+    ranked = named.select(PRODUCT_KEY, "price", "_n", F.sum("_n").over(upward).alias("_upto"),
+                          F.sum("_n").over(Window.partitionBy(PRODUCT_KEY)).alias("_all"))
+    return ranked.groupBy(PRODUCT_KEY).agg(F.sum("_n").alias("n_lines"), *(
+        F.min(F.when(F.col("_upto") >= F.ceil(F.col("_all") * share), F.col("price"))).alias(name)
+        for name, share in SHARES.items()))
 
 
 def approx_distinct_stores(lines: DataFrame, product: DataFrame) -> DataFrame:

@@ -213,7 +213,7 @@ def weekly_price_ols_job(spark: SparkSession, raw: DataFrame, product: DataFrame
     the same computation.
     """
     result = materialize(weekly_price_ols(spark, raw, product, as_of, k))
-    write_predictions(spark, result, prediction_path, dates.as_date(as_of), "append", max_rows=k)
+    write_predictions(spark, result, prediction_path, dates.as_date(as_of), "append")
     return result
 
 
@@ -235,5 +235,5 @@ def weekly_price_backfill_job(spark: SparkSession, raw: DataFrame, product: Data
     """Backfill: price every run date in one job and replace those dates in the prediction table."""
     result = materialize(weekly_price_backfill(spark, raw, product, run_dates, k))
     write_predictions(spark, result.select(*RESULT_COLUMNS), prediction_path, None, "replace",
-                      max_rows=k * len(set(map(dates.as_date, run_dates))))
+                      run_dates)
     return result

@@ -60,17 +60,26 @@ def _balanced(df: DataFrame, partition_by: str) -> DataFrame:
     return ranged.sortWithinPartitions(partition_by)
 
 
-def _arranged(df: DataFrame, partition_by: str, small: bool) -> DataFrame:
-    # A set the caller knows to be small is written by one task.
-    return df.coalesce(1) if small else _balanced(df, partition_by)
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str, replaced: DataFrame | None = None) -> None:
+    """Replace the partitions present in ``df``, and empty those that only ``replaced`` names.
 
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str, small: bool = False) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay untouched."""
-    (_arranged(df, partition_by, small).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    ``replaced`` has a ``partition_by`` column; of its values, those without a row in ``df`` lose their stored
+    rows. Other partitions stay untouched. Both inputs are read more than once.
+    """
+    (_balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
-
-
-def append_partitioned(df: DataFrame, path: str, partition_by: str, small: bool = False) -> None:
+    if replaced is None:
+        return
+    key = F.col(partition_by)
+    written = df.select(key.alias("_written")).distinct()
+    stale = replaced.select(key).distinct().join(written, key.eqNullSafe(F.col("_written")), "left_anti")
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).select(key.alias("_stored")).distinct()
+    # At most one value per partition of the table; each is a folder that gets an empty file set.
+    for (value,) in stale.join(stored, key.eqNullSafe(F.col("_stored")), "left_semi").collect():
+        folder = f"{partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        df.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def append_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
     """Append rows to a partitioned Parquet table."""
-    _arranged(df, partition_by, small).write.mode("append").partitionBy(partition_by).parquet(path)
+    _balanced(df, partition_by).write.mode("append").partitionBy(partition_by).parquet(path)

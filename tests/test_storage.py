@@ -119,3 +119,35 @@ def test_partitioned_write_spreads_dates_over_session_tasks(spark, tmp_path):
     back = spark.read.parquet(path)
     assert back.count() == 400
     assert back.select("date").distinct().count() == 40
+
+
+def test_replace_without_priced_rows_empties_the_run_date(spark, tmp_path):
+    path = str(tmp_path / "pred")
+    storage.store_predictions(_history(spark), path)
+    nothing = _prices(spark).filter("price IS NULL")
+    assert [r.pph_id for r in storage.write_predictions(spark, nothing, path, RUN, "replace").collect()] == [7]
+    assert [r.pph_id for r in storage.write_predictions(spark, nothing, path, None, "replace", ["2023-05-25"]).collect()] == []
+
+
+def test_line_sent_again_with_another_date_leaves_its_old_date(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    storage.merge_lines(spark, sales_df(spark, [line(1, 0, 5.0), line(2, 3, 5.0)]), path)
+    later = LOAD + dt.timedelta(days=1)
+    rows = storage.sales_upsert_merge(spark, sales_df(spark, [line(1, 3, 6.0, loaded_at=later)]), path).collect()
+    assert sorted((r.ph_id, r.price) for r in rows) == [(1, 6.0), (2, 5.0)]
+
+
+def test_quarantined_line_corrected_to_a_known_product_is_only_accepted(spark, tmp_path):
+    good, held = str(tmp_path / "good"), str(tmp_path / "held")
+    known = products(spark, [(1, "a", 1)])
+    storage.ingest_lines(spark, sales_df(spark, [line(1, 0, 5.0, product_id=9)]), known, good, held)
+    assert storage.read_quarantine(spark, held).count() == 1
+    later = LOAD + dt.timedelta(days=1)
+    storage.ingest_lines(spark, sales_df(spark, [line(1, 0, 5.0, product_id=1, loaded_at=later)]), known, good, held)
+    assert storage.read_quarantine(spark, held).count() == 0
+    assert files.read_parquet_or_empty(spark, good, schemas.PRICE_HISTORY).count() == 1
+
+
+def test_table_folder_with_a_quote(spark, tmp_path):
+    rows = storage.tutor_setup(spark, str(tmp_path / "it's"), "Verol", "scheduling").collect()
+    assert [r.tutor_id for r in rows] == [1]
