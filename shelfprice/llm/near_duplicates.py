@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm.components import connected_components
 from shelfprice.llm.text_batches import byte_set, find_words, lower_ascii, mix, slices, utf8, window_hashes
+from shelfprice.llm.workers import shielded
 from shelfprice.session import materialize
 
 SHINGLE_WORDS = 5
@@ -175,8 +176,8 @@ def keep_one_per_class(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     That is the one with the least doc_id. Of several rows with this id and text, one stays.
     """
+    docs, restore = shielded(docs)
     keyed = _keyed(docs)
     _, _, first = _classes(_keyed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")), least)
     kept = keyed.join(first.select("digest", "id", "rows"), ["digest", "id"])
-    return (kept.where("rows = 1").select(docs.columns)
-            .union(kept.where("rows > 1").dropDuplicates(["digest", "id"]).select(docs.columns)))
+    return restore(kept.where("rows = 1").unionByName(kept.where("rows > 1").dropDuplicates(["digest", "id"])))

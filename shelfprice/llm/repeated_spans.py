@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shelfprice.llm.text_batches import RangeHashes, mix, slices, utf8
-from shelfprice.llm.workers import saved
+from shelfprice.llm.workers import saved, shielded
 
 ANCHOR = 32
 #: Positions carry 23 bits of a hash of the text above the byte offset, so different texts under one doc_id stay apart.
@@ -254,6 +254,7 @@ def remove_repeats(docs: DataFrame, size: int = 100) -> DataFrame:
             columns = [texts.cast(pa.string()) if name == "text" else batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
+    docs, restore = shielded(docs)
     names = docs.columns
     found = _with_repeats(docs, size).select(*names, "runs", "singles")
-    return found.mapInArrow(cut, docs.schema)
+    return restore(found.mapInArrow(cut, docs.schema))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfprice.llm.logistic import fit_logistic, log_odds
 from shelfprice.llm.text_batches import slices
 from shelfprice.llm.text_stats import STATS, text_stats
+from shelfprice.llm.workers import shielded
 from shelfprice.session import materialize
 
 #: Labelled rows that the classifier is fitted on, at most.
@@ -97,5 +98,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, host: Column, path: Column, sa
     """The documents that ``judge_sites`` keeps, with all their columns."""
     rejected = _scores(docs, labels, host, path, sample_rows).where(~F.col("kept")).select("doc_id", "version")
     same = lambda a, b: a.eqNullSafe(b)
-    return docs.join(rejected.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")),
-                     same(docs["doc_id"], F.col("_id")) & same(F.xxhash64(docs["text"]), F.col("_version")), "left_anti")
+    docs, restore = shielded(docs)
+    return restore(docs.join(rejected.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")),
+                     same(docs["doc_id"], F.col("_id")) & same(F.xxhash64(docs["text"]), F.col("_version")), "left_anti"))

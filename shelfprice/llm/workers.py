@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +41,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def shielded(docs: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The documents with neutral names for all columns but ``doc_id`` and ``text``, and a function that restores them.
+
+    A job can then add columns of its own, whatever the table's are called.
+    """
+    names = docs.columns
+    neutral = [name if name in ("doc_id", "text") else f"_extra_{i}" for i, name in enumerate(names)]
+    return docs.toDF(*neutral), lambda out: out.select(*neutral).toDF(*names)
