@@ -39,7 +39,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 class ChunkEncoder:
     """Encodes texts as little-endian 32-bit ids, remembering up to ``keep`` chunks."""
 
-    def __init__(self, spec: str, keep: int = 500_000):
+    def __init__(self, spec: str, keep: int = 800_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.whole = Tokenizer.from_str(spec)
