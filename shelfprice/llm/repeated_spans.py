@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shelfprice.llm.text_batches import RangeHashes, mix, slices, utf8
-from shelfprice.llm.workers import saved, shielded
+from shelfprice.llm.workers import release_shuffles, saved, shielded
 
 ANCHOR = 48
 #: Positions carry 23 bits of a hash of the text above the byte offset, so different texts under one doc_id stay apart.
@@ -200,6 +200,7 @@ def _with_repeats(docs: DataFrame, size: int) -> DataFrame:
     singles = strings.repartition("string").sortWithinPartitions("string", "doc", "at").mapInArrow(_repeats, "doc long, at long")
     singles = saved(_listed(singles, F.lit(0).cast("long"), F.lit(EARLIER)).withColumnRenamed("runs", "singles"), "single-strings")
     earlier = shared.select("doc", "version", F.filter("runs", lambda r: r.bitwiseAND(F.lit(3)) == EARLIER).alias("runs"))
+    release_shuffles(docs.sparkSession)
     return packed.join(earlier.join(singles, ["doc", "version"], "full"), ["doc", "version"], "left")
 
 

@@ -31,15 +31,19 @@ def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table, compressed, to the shared scratch folder and read it back.
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, so the next step of a large job has the disk for itself.
 
-    Spark deletes the shuffle files behind it once the JVM has collected their owners, which this asks for at once: the next
-    step of a large job then has the disk for itself.
+    Spark does so once the JVM has collected their owners, which it may otherwise put off for long.
     """
+    spark.sparkContext._jvm.System.gc()
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table, compressed, to the shared scratch folder and read it back."""
+    release_shuffles(df.sparkSession)
     path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
