@@ -1,8 +1,8 @@
 """Quality rules and an n-gram perplexity band.
 
-A modified Kneser-Ney model over byte trigrams is counted on all documents and kept as a sorted
-array. There are at most 2^24 byte trigrams, so the model has a fixed bound whatever the corpus,
-while its counts come from every text. A document is rejected if its perplexity lies far outside what is usual for its language.
+A modified Kneser-Ney model over runs of five bytes is counted on all documents and kept in sorted arrays, one pair for each
+order. Runs under a millionth of the corpus are left to the lower orders, which bounds the model whatever the corpus, while
+its counts come from every text. A document is rejected if its perplexity lies far outside what is usual for its language.
 """
 
 from __future__ import annotations
@@ -19,76 +19,102 @@ from shelfprice.llm.text_stats import text_stats
 from shelfprice.session import materialize
 
 BAND_WIDTH = 4.0
+ORDER = 5
+#: A run of bytes needs this share of its order's counts, so each order has at most a million runs.
+LEAST_SHARE = 1e-6
 
 
-class TrigramModel(NamedTuple):
-    keys: np.ndarray  # sorted trigrams that occur
-    gain: np.ndarray  # their discounted share beside the backoff
-    backoff: np.ndarray  # per leading byte pair: weight of the lower order
-    lower: np.ndarray  # per byte pair: probability of its second byte by the lower order
+class Level(NamedTuple):
+    """One order of the model; runs of bytes are numbers, the last byte lowest."""
 
+    grams: np.ndarray  # sorted
+    gain: np.ndarray  # each one's discounted share of its context
+    contexts: np.ndarray  # sorted
+    backoff: np.ndarray  # what each context leaves to the lower order
 
-def _trigrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Trigrams that lie within a text, and each one's text."""
-    wide = data.astype(np.uint32)
-    keys = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:] if len(data) > 2 else np.zeros(0, np.uint32)
-    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(keys)]
-    at = np.flatnonzero(np.arange(len(keys)) + 3 <= bounds[1:][doc])
+
+def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``ORDER`` bytes that lie within a text, and each one's text."""
+    n = max(len(data) - ORDER + 1, 0)
+    keys = np.zeros(n, np.uint64)
+    for i in range(ORDER):
+        keys = keys << np.uint64(8) | data[i:i + n]
+    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:n]
+    at = np.flatnonzero(np.arange(n) + ORDER <= bounds[1:][doc])
     return keys[at], doc[at]
 
 
-def count_trigrams(docs: DataFrame) -> DataFrame:
-    """Byte trigrams of all texts with their counts: (gram, n)."""
+def count_grams(docs: DataFrame) -> DataFrame:
+    """Runs of ``ORDER`` bytes in all texts with their counts: (gram, n)."""
     def count(batches):
-        grams, n = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        for batch in slices(batches):
-            more, m = np.unique(_trigrams(*utf8(batch.column("text")))[0], return_counts=True)
-            grams, which = np.unique(np.concatenate([grams, more]), return_inverse=True)
-            n = np.bincount(which, np.concatenate([n, m]), len(grams)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(grams, pa.int32()), pa.array(n)], names=["gram", "n"])
+        for batch in slices(batches, limit=8 << 20):
+            grams, n = np.unique(_grams(*utf8(batch.column("text")))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n, pa.int64())], names=["gram", "n"])
 
-    return docs.select("text").mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and more, from the numbers of rare counts."""
-    n = [max(1, int((counts == i).sum())) for i in range(1, 5)]
+def _discounts(rare: list[int]) -> list[float]:
+    """Modified Kneser-Ney discounts for counts of 1, 2 and more, from how many grams occur 1, 2, 3 and 4 times."""
+    n = [max(1, x) for x in rare]
     y = n[0] / (n[0] + 2 * n[1])
-    return np.clip([0, 1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], [0, .1, .1, .1], [0, 1, 2, 3])
-
-
-def _interpolated(counts: np.ndarray, context: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Discounted shares within each context, and the weight each context leaves to the lower order."""
-    discount = _discounts(counts)[np.minimum(counts, 3)]
-    total = np.bincount(context, counts, contexts)
-    left = np.bincount(context, discount, contexts)
-    return (counts - discount) / total[context], np.where(total > 0, left / np.maximum(total, 1), 1.0)
-
-
-def fit_trigrams(docs: DataFrame) -> TrigramModel:
-    """Build the model from the counts of all documents."""
-    table = count_trigrams(docs).toArrow().sort_by("gram")  # 2^24 rows at most
-    keys = table.column("gram").to_numpy().astype(np.uint32)
-    gain, backoff = _interpolated(table.column("n").to_numpy(), keys >> 8, 1 << 16)
-    pairs, before = np.unique(keys & 0xFFFF, return_counts=True)  # in how many contexts a pair occurs
-    pair_gain, pair_backoff = _interpolated(before, pairs >> 8, 1 << 8)
-    single = (np.bincount(pairs & 0xFF, minlength=256) + 0.5) / (len(pairs) + 128)
-    lower = np.outer(pair_backoff, single).ravel()
-    lower[pairs] += pair_gain
-    return TrigramModel(keys, gain, backoff, lower)
-
-
-def log_perplexity(model: TrigramModel, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Mean negative log-probability per trigram of each text; NaN for texts under three bytes."""
-    grams, doc = _trigrams(data, bounds)
-    chance = model.backoff[grams >> 8] * model.lower[grams & 0xFFFF]
-    if len(model.keys):
-        at = np.minimum(np.searchsorted(model.keys, grams), len(model.keys) - 1)
-        chance += np.where(model.keys[at] == grams, model.gain[at], 0)
+    return [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i) for i in (1, 2, 3)]
+
+
+def _fit_level(counts: DataFrame, least_share: float) -> Level:
+    n = F.col("n")
+    total, *rare = counts.agg(F.sum("n"), *(F.count_if(n == i) for i in (1, 2, 3, 4))).first()
+    once, twice, more = _discounts(rare)
+    value = n - F.when(n == 1, once).when(n == 2, twice).otherwise(more)
+    valued = counts.select("gram", "n", F.shiftright("gram", 8).alias("context"),
+                           F.when(n >= least_share * (total or 0), value).alias("value"))
+    grams = valued.where("value is not null").select("gram", "value").toArrow().sort_by("gram")
+    contexts = (valued.groupBy("context").agg(F.sum("n").alias("n"), F.sum("value").alias("held"))
+                .where("held is not null").toArrow().sort_by("context"))
+    gram, value = (grams.column(c).to_numpy() for c in ("gram", "value"))
+    context, whole, held = (contexts.column(c).to_numpy() for c in ("context", "n", "held"))
+    gain = value / whole[np.searchsorted(context, gram >> 8)] if len(gram) else value
+    return Level(gram.astype(np.uint64), gain, context.astype(np.uint64), 1 - held / whole)
+
+
+def fit_model(docs: DataFrame, least_share: float = LEAST_SHARE) -> list[Level]:
+    """Build the model from the counts of all documents, lowest order first.
+
+    The highest order counts how often a run occurs; each lower one, after how many different bytes.
+    """
+    counts, levels = materialize(count_grams(docs)), []
+    for order in range(ORDER, 0, -1):
+        levels.insert(0, _fit_level(counts, least_share))
+        if order > 1:
+            shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
+            counts = materialize(counts.groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")))
+    return levels
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    if not len(keys):
+        return np.full(len(wanted), default)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
+
+
+def probabilities(model: list[Level], grams: np.ndarray) -> np.ndarray:
+    """Probability of each run's last byte after the bytes before it."""
+    chance = np.full(len(grams), 1 / 256)
+    for order, level in enumerate(model, 1):
+        own = grams & np.uint64((1 << 8 * order) - 1)
+        chance = (_look_up(level.grams, level.gain, own, 0.0)
+                  + _look_up(level.contexts, level.backoff, own >> np.uint64(8), 1.0) * chance)
+    return chance
+
+
+def log_perplexity(model: list[Level], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Mean negative log-probability per byte of each text; NaN for texts under five bytes."""
+    grams, doc = _grams(data, bounds)
+    distinct, which = np.unique(grams, return_inverse=True)
     rows = len(bounds) - 1
-    n = np.bincount(doc, minlength=rows)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        return np.bincount(doc, -np.log(chance), rows) / n
+    with np.errstate(invalid="ignore"):
+        return np.bincount(doc, -np.log(probabilities(model, distinct))[which], rows) / np.bincount(doc, minlength=rows)
 
 
 def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
@@ -99,7 +125,7 @@ def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     is widened for short texts, whose mean varies more. Null languages form one group; null and empty texts fail the base rules.
     """
     spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(fit_trigrams(docs))
+    model = spark.sparkContext.broadcast(fit_model(docs))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def score(batches):

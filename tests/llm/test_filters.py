@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -54,6 +56,19 @@ def test_quality_rules(docs, texts, no_docs):
     assert perplexity.judge_quality(no_docs).count() == 0
 
 
+def test_byte_model_is_a_distribution(docs, texts, no_docs):
+    """After any bytes, seen or not, the chances of all 256 next bytes add up to one."""
+    for source, share in ((docs, 0), (docs, 1e-3), (no_docs, 0)):
+        model = perplexity.fit_model(source, share)
+        for before in (b"same", b"line", b"zq\x00\xff", "é e".encode()):
+            after = np.arange(256, dtype=np.uint64) + np.uint64(int.from_bytes(before) << 8)
+            chances = perplexity.probabilities(model, after)
+            assert (chances > 0).all() and abs(chances.sum() - 1) < 1e-9
+    seen = Counter(t.encode()[i:i + 5] for _, t in texts if t for i in range(len(t.encode()) - 4))
+    got = {r.gram.to_bytes(5): r.n for r in perplexity.count_grams(docs).collect()}
+    assert got == seen
+
+
 def test_url_rules(spark, docs):
     rules = [("net", "/", "block"), ("a.net", "/en/", "allow"), ("a.net", "/en/", "allow"), ("com", "/x", "block"), (None, "/", "block")]
     urls = ["http://a.net/en/1?q", "https://B.A.NET/en/", "http://a.net", "http://a.net/de#x", "http://xnet/", "ftp://c.com/xyz", "a.net/en/", None, "", "://?/"]
