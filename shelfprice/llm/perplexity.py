@@ -34,14 +34,13 @@ class Level(NamedTuple):
 
 
 def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of ``ORDER`` bytes that lie within a text, and each one's text."""
-    n = max(len(data) - ORDER + 1, 0)
-    keys = np.zeros(n, np.uint64)
-    for i in range(ORDER):
-        keys = keys << np.uint64(8) | data[i:i + n]
-    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:n]
-    at = np.flatnonzero(np.arange(n) + ORDER <= bounds[1:][doc])
-    return keys[at], doc[at]
+    """Runs of ``ORDER`` bytes that lie within a text, in text order, and how many each text has."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    keys = np.ndarray(len(data), ">u8", padded, strides=(1,)) >> np.uint64(64 - 8 * ORDER)
+    inside = np.ones(len(data), bool)
+    for i in range(1, ORDER):
+        inside[np.maximum(bounds[1:] - i, bounds[:-1])[np.diff(bounds) > 0]] = False
+    return keys[inside].astype(np.uint64, copy=False), np.maximum(np.diff(bounds) - ORDER + 1, 0)
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
@@ -108,13 +107,26 @@ def probabilities(model: list[Level], grams: np.ndarray) -> np.ndarray:
     return chance
 
 
+def _log_chances(model: list[Level], grams: np.ndarray) -> np.ndarray:
+    """Log-probability of every run, worked out once for equal ones."""
+    out = np.zeros(len(grams))
+    low = np.uint64(64 - 8 * ORDER)  # bits beside a run, which hold its place while both are sorted as one number
+    for first in range(0, len(grams), 1 << int(low)):
+        part = grams[first:first + (1 << int(low))]
+        pairs = np.sort(part << low | np.arange(len(part), dtype=np.uint64))
+        runs = pairs >> low
+        new = np.append(True, runs[1:] != runs[:-1])
+        place = (pairs & np.uint64((1 << int(low)) - 1)).astype(np.int64)
+        out[first + place] = np.log(probabilities(model, runs[new]))[np.cumsum(new) - 1]
+    return out
+
+
 def log_perplexity(model: list[Level], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Mean negative log-probability per byte of each text; NaN for texts under five bytes."""
-    grams, doc = _grams(data, bounds)
-    distinct, which = np.unique(grams, return_inverse=True)
-    rows = len(bounds) - 1
+    grams, n = _grams(data, bounds)
+    doc = np.repeat(np.arange(len(n)), n)
     with np.errstate(invalid="ignore"):
-        return np.bincount(doc, -np.log(probabilities(model, distinct))[which], rows) / np.bincount(doc, minlength=rows)
+        return np.bincount(doc, -_log_chances(model, grams), len(n)) / n
 
 
 def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
@@ -129,7 +141,7 @@ def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def score(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, limit=1 << 20):  # small arrays are reused instead of mapped anew
             stats = text_stats(batch.column("text"))
             value = log_perplexity(model.value, *utf8(batch.column("text")))
             yield pa.RecordBatch.from_arrays(

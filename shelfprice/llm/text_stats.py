@@ -24,8 +24,13 @@ def _in_doc(doc: np.ndarray, value: np.ndarray) -> np.ndarray:
 
 def _again(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key: is it equal to an earlier one, and does it occur more than once?"""
-    _, first, which, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    return first[which] != np.arange(len(keys)), n[which] > 1
+    order = np.argsort(keys)
+    same = keys[order[1:]] == keys[order[:-1]]
+    earlier, often = np.ones(len(keys), bool), np.zeros(len(keys), bool)
+    if len(keys):
+        earlier[np.minimum.reduceat(order, np.flatnonzero(np.append(True, ~same)))] = False
+    often[order[1:][same]] = often[order[:-1][same]] = True
+    return earlier, often
 
 
 def text_stats(column: pa.Array) -> dict[str, np.ndarray]:
