@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.llm.tokens import encoded, share_tokenizer
+from shelfprice.session import materialize
 
 BLOCK = 4096
 
@@ -38,8 +39,9 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     ``share_fitting`` (documents no longer than it, as a share of all: the quantile it stands for).
 
     Lengths are summed in blocks, so no task sees more than one block of lengths plus one
-    row per block.
+    row per block. The histogram is saved first, so that texts are encoded once.
     """
+    histogram = materialize(histogram)
     sums = histogram.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = (sums.groupBy("block")
