@@ -1,36 +1,24 @@
 """Quality rules and an n-gram perplexity band.
 
-A modified Kneser-Ney model over runs of five bytes is counted on all documents and kept in sorted arrays, one pair for each
-order. Runs under a millionth of the corpus are left to the lower orders, which bounds the model whatever the corpus, while
-its counts come from every text. A document is rejected if its perplexity lies far outside what is usual for its language.
+A modified Kneser-Ney model over runs of five bytes is counted on all documents. Every text that is judged was counted, so
+the model is one table with the chance of each run that occurs. No run is left out; tasks look the runs of their
+texts up in a shared table. A document is rejected if its perplexity lies far outside what is usual for its language.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfprice.llm.shared_tables import SharedTable, look_up, share_table
 from shelfprice.llm.text_batches import slices, utf8
 from shelfprice.llm.text_stats import text_stats
 from shelfprice.session import materialize
 
 BAND_WIDTH = 4.0
 ORDER = 5
-#: A run of bytes needs this share of its order's counts, so each order has at most a million runs.
-LEAST_SHARE = 1e-6
-
-
-class Level(NamedTuple):
-    """One order of the model; runs of bytes are numbers, the last byte lowest."""
-
-    grams: np.ndarray  # sorted
-    gain: np.ndarray  # each one's discounted share of its context
-    contexts: np.ndarray  # sorted
-    backoff: np.ndarray  # what each context leaves to the lower order
 
 
 def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,55 +48,36 @@ def _discounts(rare: list[int]) -> list[float]:
     return [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i) for i in (1, 2, 3)]
 
 
-def _fit_level(counts: DataFrame, least_share: float) -> Level:
-    n = F.col("n")
-    total, *rare = counts.agg(F.sum("n"), *(F.count_if(n == i) for i in (1, 2, 3, 4))).first()
-    once, twice, more = _discounts(rare)
-    value = n - F.when(n == 1, once).when(n == 2, twice).otherwise(more)
-    valued = counts.select("gram", "n", F.shiftright("gram", 8).alias("context"),
-                           F.when(n >= least_share * (total or 0), value).alias("value"))
-    grams = valued.where("value is not null").select("gram", "value").toArrow().sort_by("gram")
-    contexts = (valued.groupBy("context").agg(F.sum("n").alias("n"), F.sum("value").alias("held"))
-                .where("held is not null").toArrow().sort_by("context"))
-    gram, value = (grams.column(c).to_numpy() for c in ("gram", "value"))
-    context, whole, held = (contexts.column(c).to_numpy() for c in ("context", "n", "held"))
-    gain = value / whole[np.searchsorted(context, gram >> 8)] if len(gram) else value
-    return Level(gram.astype(np.uint64), gain, context.astype(np.uint64), 1 - held / whole)
+def _last_bytes(n: int):
+    return F.col("gram").bitwiseAND(F.lit((1 << 8 * n) - 1))
 
 
-def fit_model(docs: DataFrame, least_share: float = LEAST_SHARE) -> list[Level]:
-    """Build the model from the counts of all documents, lowest order first.
+def run_chances(docs: DataFrame) -> DataFrame:
+    """The chance of the last byte of every run after the bytes before it: (gram, chance).
 
-    The highest order counts how often a run occurs; each lower one, after how many different bytes.
+    The highest order counts how often a run occurs; each lower one, after how many different bytes. Every order
+    discounts its counts and leaves the rest of each context to the order below.
     """
-    counts, levels = materialize(count_grams(docs)), []
-    for order in range(ORDER, 0, -1):
-        levels.insert(0, _fit_level(counts, least_share))
-        if order > 1:
-            shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
-            counts = materialize(counts.groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")))
-    return levels
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
-
-
-def probabilities(model: list[Level], grams: np.ndarray) -> np.ndarray:
-    """Probability of each run's last byte after the bytes before it."""
-    chance = np.full(len(grams), 1 / 256)
-    for order, level in enumerate(model, 1):
-        own = grams & np.uint64((1 << 8 * order) - 1)
-        chance = (_look_up(level.grams, level.gain, own, 0.0)
-                  + _look_up(level.contexts, level.backoff, own >> np.uint64(8), 1.0) * chance)
-    return chance
-
-
-def _log_chances(model: list[Level], grams: np.ndarray) -> np.ndarray:
-    """Log-probability of every run, worked out once for equal ones."""
+    levels = [materialize(count_grams(docs))]
+    for order in range(ORDER - 1, 0, -1):
+        levels.insert(0, materialize(levels[0].groupBy(_last_bytes(order).alias("gram")).agg(F.count("*").alias("n"))))
+    n, context = F.col("n"), Window.partitionBy(F.shiftright("gram", 8))  # at most 256 runs each
+    chances = None
+    for order, level in enumerate(levels, 1):
+        once, twice, more = _discounts(level.agg(*(F.count_if(n == i) for i in (1, 2, 3, 4))).first())
+        taken = F.when(n == 1, once).when(n == 2, twice).otherwise(more)
+        level = level.select("gram", ((n - taken) / F.sum("n").over(context)).alias("gain"),
+                             (F.sum(taken).over(context) / F.sum("n").over(context)).alias("backoff"), _last_bytes(order - 1).alias("shorter"))
+        if chances is None:
+            chances = level.select("gram", (F.col("gain") + F.col("backoff") / 256).alias("chance"))
+        else:
+            lower = chances.toDF("shorter", "lower")
+            chances = level.join(lower, "shorter").select("gram", (F.col("gain") + F.col("backoff") * F.col("lower")).alias("chance"))
+    return chances
+
+
+def _log_chances(model: SharedTable, grams: np.ndarray) -> np.ndarray:
+    """Log-probability of every run, looked up once for equal ones."""
     out = np.zeros(len(grams))
     low = np.uint64(64 - 8 * ORDER)  # bits beside a run, which hold its place while both are sorted as one number
     for first in range(0, len(grams), 1 << int(low)):
@@ -117,11 +86,11 @@ def _log_chances(model: list[Level], grams: np.ndarray) -> np.ndarray:
         runs = pairs >> low
         new = np.append(True, runs[1:] != runs[:-1])
         place = (pairs & np.uint64((1 << int(low)) - 1)).astype(np.int64)
-        out[first + place] = np.log(probabilities(model, runs[new]))[np.cumsum(new) - 1]
+        out[first + place] = look_up(model, runs[new].view(np.int64), np.nan)[np.cumsum(new) - 1]
     return out
 
 
-def log_perplexity(model: list[Level], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def log_perplexity(model: SharedTable, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Mean negative log-probability per byte of each text; NaN for texts under five bytes."""
     grams, n = _grams(data, bounds)
     doc = np.repeat(np.arange(len(n)), n)
@@ -136,14 +105,13 @@ def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     and log-perplexity within ``band_width`` robust standard deviations of its language's median. The deviation
     is widened for short texts, whose mean varies more. Null languages form one group; null and empty texts fail the base rules.
     """
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(fit_model(docs))
+    model = share_table(run_chances(docs).select("gram", F.log("chance")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def score(batches):
         for batch in slices(batches, limit=1 << 20):  # small arrays are reused instead of mapped anew
             stats = text_stats(batch.column("text"))
-            value = log_perplexity(model.value, *utf8(batch.column("text")))
+            value = log_perplexity(model, *utf8(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), batch.column("lang"), *(pa.array(stats[c], pa.int64()) for c in counts),
                  pa.array(value, from_pandas=True)], names=["doc_id", "lang", *counts, "log_perplexity"])

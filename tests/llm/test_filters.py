@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfprice.llm import perplexity, site_quality, toxicity, url_filter
+from shelfprice.llm import perplexity, shared_tables, site_quality, toxicity, url_filter
 from tests.llm.conftest import SCHEMA, words
 
 
@@ -56,17 +56,57 @@ def test_quality_rules(docs, texts, no_docs):
     assert perplexity.judge_quality(no_docs).count() == 0
 
 
+def _chance(levels, run):
+    """Modified Kneser-Ney chance of a run's last byte, by its definition."""
+    if not run:
+        return 1 / 256
+    counts = levels[len(run)]
+    own = {r: n for r, n in counts.items() if r[:-1] == run[:-1]}
+    lower = _chance(levels, run[1:])
+    if not own:
+        return lower
+    cut = perplexity._discounts([sum(n == i for n in counts.values()) for i in (1, 2, 3, 4)])
+    left = sum(cut[min(n, 3) - 1] for n in own.values())
+    return (own[run] - cut[min(own[run], 3) - 1] if run in own else 0) / sum(own.values()) + left / sum(own.values()) * lower
+
+
 def test_byte_model_is_a_distribution(docs, texts, no_docs):
-    """After any bytes, seen or not, the chances of all 256 next bytes add up to one."""
-    for source, share in ((docs, 0), (docs, 1e-3), (no_docs, 0)):
-        model = perplexity.fit_model(source, share)
-        for before in (b"same", b"line", b"zq\x00\xff", "é e".encode()):
-            after = np.arange(256, dtype=np.uint64) + np.uint64(int.from_bytes(before) << 8)
-            chances = perplexity.probabilities(model, after)
-            assert (chances > 0).all() and abs(chances.sum() - 1) < 1e-9
+    """Every run that occurs has its chance, and after any bytes, seen or not, the chances of all 256 next bytes add up to one."""
     seen = Counter(t.encode()[i:i + 5] for _, t in texts if t for i in range(len(t.encode()) - 4))
-    got = {r.gram.to_bytes(5): r.n for r in perplexity.count_grams(docs).collect()}
-    assert got == seen
+    assert {r.gram.to_bytes(5): r.n for r in perplexity.count_grams(docs).collect()} == seen
+    levels = {5: seen}
+    for order in (4, 3, 2, 1):
+        levels[order] = Counter(r[1:] for r in levels[order + 1])
+    got = {r.gram.to_bytes(5): r.chance for r in perplexity.run_chances(docs).collect()}
+    assert got.keys() == seen.keys()
+    for run in random.Random(2).sample(sorted(seen), 50):
+        assert abs(got[run] / _chance(levels, run) - 1) < 1e-9
+    for before in (b"same", b"line", b"zq\x00\xff", "é e".encode()):
+        assert abs(sum(_chance(levels, before + bytes([i])) for i in range(256)) - 1) < 1e-9
+    assert perplexity.run_chances(no_docs).count() == 0
+
+
+def test_rare_runs_count_in_a_large_corpus(spark, docs):
+    """A run that is one of millions keeps its own chance. The texts are made up."""
+    usual, rare = "abcdefgh " * 2000, ["qvxzj", "qvxzk"]
+    rows = spark.range(300).selectExpr("id as doc_id", "repeat('abcdefgh ', 2000) as text", "'en' as lang").union(
+        spark.createDataFrame([(1000 + i, t, "en") for i, t in enumerate(rare)]))
+    levels = {5: Counter(usual[i:i + 5].encode() for i in range(len(usual) - 4))}
+    levels[5] = Counter({r: 300 * n for r, n in levels[5].items()} | {t.encode(): 1 for t in rare})
+    for order in (4, 3, 2, 1):
+        levels[order] = Counter(r[1:] for r in levels[order + 1])
+    got = {r.doc_id: r.perplexity for r in perplexity.judge_quality(rows).where("doc_id >= 1000").collect()}
+    for i, text in enumerate(rare):
+        assert abs(got[1000 + i] * _chance(levels, text.encode()) - 1) < 1e-5
+
+
+def test_shared_table(spark, docs):
+    keys = np.unique(np.random.default_rng(4).integers(-2**63, 2**63 - 1, 5000))
+    table = shared_tables.share_table(spark.createDataFrame([(k, k % 97) for k in keys.tolist()], "key long, value int"))
+    wanted = np.unique(np.concatenate([keys, keys[:-1] + 1, [-2**63, 2**63 - 1]]))
+    got = shared_tables.look_up(table, wanted, -1)
+    assert (got == np.where(np.isin(wanted, keys), wanted % 97, -1)).all()
+    assert (shared_tables.look_up(shared_tables.share_table(spark.createDataFrame([], "k long, v int")), wanted, -1) == -1).all()
 
 
 def test_url_rules(spark, docs):
