@@ -2,35 +2,31 @@
 
 Word counts of toxic and of ordinary labelled documents each form a Kneser-Ney model that backs off to
 shared counts of all documents: the number of texts a word occurs in, its contexts. A word that
-is rare in both classes then says little, and an expression that is usual in one class says much. A document's score
+is rare in both classes then says little, and an expression that is usual in one class says much. Every word of a labelled
+text counts, however rare; tasks look its ratio up in a shared table. A document's score
 is its length-normalised difference of log-likelihoods, calibrated on labelled documents that the counts leave out.
 """
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.logistic import fit_logistic, log_odds
+from shelfprice.llm.shared_tables import SharedTable, look_up, share_table
 from shelfprice.llm.text_batches import byte_set, find_words, lower_ascii, mix, slices, utf8
 from shelfprice.session import materialize
 
-#: Labelled rows whose texts are counted or used for calibration, at most.
+#: Labelled rows that the four weights of the calibration are fitted on, at most.
 LABELLED_ROWS = 200_000
-#: A word needs this share of the labelled texts, which bounds the model by the words of a text.
-LEAST_SHARE = 1e-4
 DISCOUNT = 0.75
+#: A word's ratio counts in full if it has many labelled texts, and by half if it has as many as this.
+DOUBT_TEXTS = 1
 FOLDS, HELD_OUT, CALIBRATION = 5, 0, 1
 
 
-def fold(doc_id: int) -> int:
-    return zlib.crc32(str(doc_id).encode()) % FOLDS
-
-
 def _distinct_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Each word of each text once: (row, hash)."""
     data, bounds = utf8(batch.column("text"))
@@ -40,56 +36,41 @@ def _distinct_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return words.doc[first], words.hash[first]
 
 
-def _labels(labels: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and labels of at most ``rows`` labelled documents outside the held-out fold, by id."""
-    crc = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
-    known = (labels.where("doc_id is not null and toxic in (0, 1)").where(crc != HELD_OUT)
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).toArrow().sort_by("doc_id"))
-    return known.column("doc_id").to_numpy().astype(np.int64), known.column("toxic").to_numpy().astype(np.int64)
+def _fold():
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
 
 
-def _label_of(ids: np.ndarray, labels: np.ndarray, column: pa.Array) -> np.ndarray:
-    """Each row's label, or -1."""
-    own = column.cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
-    if not len(ids):
-        return np.full(len(own), -1)
-    at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
-    return np.where(ids[at] == own, labels[at], -1)
+def _look_up(table: SharedTable, keys: np.ndarray, default: float) -> np.ndarray:
+    own, which = np.unique(keys, return_inverse=True)
+    return look_up(table, own, default)[which]
 
 
-def _fit(docs: DataFrame, ids: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Sorted word hashes, each one's log-likelihood ratio, and the ratio of any other word."""
-    counted = np.array([fold(i) != CALIBRATION for i in ids.tolist()], bool)
-    known = docs.sparkSession.sparkContext.broadcast((ids[counted], labels[counted]))
-    class_texts = np.bincount(labels[counted], minlength=2).astype(float)
+def _fit(docs: DataFrame, known: DataFrame) -> SharedTable:
+    """The log-likelihood ratio of each word that a labelled text holds, weighed by how many do. Other words tell nothing."""
+    labels = share_table(known.select("doc_id", "toxic"))
 
     def count(batches):
         for batch in slices(batches, limit=8 << 20):
             doc, word = _distinct_words(batch)
-            label = _label_of(*known.value, batch.column("doc_id"))[doc]
+            ids = batch.column("doc_id").cast(pa.int64())
+            label = np.where(ids.is_valid().to_numpy(zero_copy_only=False),
+                             _look_up(labels, ids.fill_null(0).to_numpy(zero_copy_only=False), -1), -1)[doc]
             words, which = np.unique(word, return_inverse=True)
             sums = [np.bincount(which[pick], minlength=len(words)) for pick in (slice(None), label == 0, label == 1)]
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *(pa.array(s, pa.int32()) for s in sums)],
                                              names=["word", "texts", "ordinary", "toxic"])
 
-    least = max(3, LEAST_SHARE * class_texts.sum())
-    counts = (docs.select("doc_id", "text").mapInArrow(count, "word long, texts int, ordinary int, toxic int")
-              .groupBy("word").agg(*(F.sum(c).alias(c) for c in ("texts", "ordinary", "toxic"))))
-    total = materialize(counts)
-    contexts = total.agg(F.sum("texts")).first()[0] or 1
-    table = total.where(F.col("ordinary") + F.col("toxic") >= least).toArrow()
-    word = table.column("word").to_numpy().view(np.uint64)
-    shared = table.column("texts").to_numpy() / contexts
-    logs, rest = [], []
-    for name in ("toxic", "ordinary"):
-        n = table.column(name).to_numpy().astype(float)
-        whole = n.sum() + 1
-        left = (DISCOUNT * (n > 0).sum() + 1) / whole
-        logs.append(np.log((np.maximum(n - DISCOUNT, 0)) / whole + left * shared))
-        rest.append(np.log(left))
-    order = np.argsort(word)
-    return word[order], (logs[0] - logs[1])[order], float(rest[0] - rest[1])
+    counts = materialize(docs.select("doc_id", "text").mapInArrow(count, "word long, texts int, ordinary int, toxic int")
+                         .groupBy("word").agg(*(F.sum(c).alias(c) for c in ("texts", "ordinary", "toxic"))))
+    classes = ("toxic", "ordinary")
+    contexts, *sums = counts.agg(F.sum("texts"), *(F.sum(c) for c in classes), *(F.count_if(F.col(c) > 0) for c in classes)).first()
+    logs = []
+    for name, n, kinds in zip(classes, sums[:2], sums[2:]):
+        whole = (n or 0) + 1
+        left = (DISCOUNT * kinds + 1) / whole
+        logs.append(F.log(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / whole + left * F.col("texts") / (contexts or 1)))
+    labelled = F.col("ordinary") + F.col("toxic")
+    return share_table(counts.where(labelled > 0).select("word", (logs[0] - logs[1]) * labelled / (labelled + DOUBT_TEXTS)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
@@ -99,19 +80,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABE
     used. Texts without words have no evidence and get the score of a zero ratio, as do all texts if there are no labels of both kinds.
     A null doc_id is not held out.
     """
-    spark = docs.sparkSession
-    ids, toxic = _labels(labels, labelled_rows)
-    words, ratios, _ = _fit(docs, ids, toxic)
-    model = spark.sparkContext.broadcast((words, ratios))
+    known = materialize(labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+                        .withColumn("fold", _fold()).where(F.col("fold") != HELD_OUT))
+    ratios = _fit(docs, known.where(F.col("fold") != CALIBRATION))
 
     def rate(batches):
-        words, ratios = model.value
         for batch in slices(batches):
             doc, word = _distinct_words(batch)
-            ratio = np.zeros(len(word))
-            if len(words):
-                at = np.minimum(np.searchsorted(words, word), len(words) - 1)
-                ratio = np.where(words[at] == word, ratios[at], 0)
+            ratio = _look_up(ratios, word.view(np.int64), 0)
             rows = batch.num_rows
             strong = np.zeros(rows)
             np.maximum.at(strong, doc, ratio)
@@ -120,9 +96,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABE
                  pa.array(np.bincount(doc, ratio, rows)), pa.array(strong)], names=["doc_id", "n", "total", "strongest"])
 
     rated = materialize(docs.select("doc_id", "text").mapInArrow(rate, "doc_id long, n long, total double, strongest double"))
-    use = np.array([fold(i) == CALIBRATION for i in ids.tolist()], bool)
-    sample = spark.createDataFrame(pa.table({"doc_id": ids[use], "toxic": toxic[use]}))
-    sample = rated.join(sample, "doc_id").limit(labelled_rows).toArrow()
+    sample = (rated.join(known.where(F.col("fold") == CALIBRATION), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
+              .limit(labelled_rows).toArrow())
     features = lambda t: np.column_stack([t.column("total").to_numpy(), t.column("total").to_numpy() / np.maximum(t.column("n").to_numpy(), 1),
                                           t.column("strongest").to_numpy()])
     calibration = fit_logistic(features(sample), sample.column("toxic").to_numpy().astype(float))
@@ -133,6 +108,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABE
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(chance), pa.array((chance >= 0.5).astype(np.int32)),
                                               pa.array(features(batch)[:, 1])], names=["doc_id", "score", "predicted", "log_ratio"])
 
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT, F.lit(False))
+    held_out = F.coalesce(_fold() == HELD_OUT, F.lit(False))
     return (rated.mapInArrow(decide, "doc_id long, score double, predicted int, log_ratio double")
             .select("doc_id", held_out.alias("held_out"), "score", "predicted", "log_ratio"))

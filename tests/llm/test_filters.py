@@ -38,6 +38,19 @@ def test_toxicity_of_held_out_texts(spark, docs, no_docs, texts):
     assert toxicity.score_toxicity(no_docs, labels).count() == 0
 
 
+def test_rare_words_tell_toxic_texts(spark, docs):
+    """Every telling word occurs in two texts only. The words, insults among them, are made up."""
+    rng = random.Random(6)
+    usual, telling = words(rng, 100), {}
+    for toxic in (0, 1):
+        telling[toxic] = [f"zz{toxic}x{i}" for i in range(1200)] * 2
+        rng.shuffle(telling[toxic])
+    rows = [(i, " ".join(rng.choices(usual, k=30) + telling[i % 2][i // 2 * 8:i // 2 * 8 + 8])) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, toxic int")
+    got = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).where("held_out").collect()
+    assert len(got) > 80 and sum(r.predicted == r.doc_id % 2 for r in got) > 0.9 * len(got)
+
+
 def test_site_quality(spark, docs, no_docs, texts):
     rows, labels = _labelled(spark)
     got = site_quality.judge_sites(rows, labels, F.col("source"), F.col("lang")).collect()
