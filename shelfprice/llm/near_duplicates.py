@@ -1,8 +1,9 @@
 """Near-duplicate documents by ProbMinHash, banding and verification.
 
-Each distinct text gets a signature of its weighted five-word shingles. A shingle arrives at random times,
-the more often the heavier it is, and every arrival falls on one of the signature's places; a place keeps the shingle that
-arrives first. Shingles stop as soon as they would come too late for every place, so most arrive once.
+Each distinct text gets a signature of its set of five-word shingles. A shingle arrives at random times, and every arrival
+falls on one of the signature's places; a place keeps the shingle that arrives first. All shingles weigh the same, however
+often a text repeats them, so two signatures agree in as many places as the sets overlap, which is what the comparison
+measures. Shingles stop as soon as they would come too late for every place, so most arrive once.
 Texts that agree on a band of places are compared exactly.
 """
 
@@ -27,8 +28,8 @@ GROUP_BLOCK = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text with their counts: (row, hash, count), by row.
+def shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: (row, hash), by row.
 
     Words are lower-cased runs of letters and digits. A text of fewer than five words is one shingle.
     """
@@ -43,10 +44,10 @@ def shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     order = np.lexsort((hashes, doc))
     doc, hashes = doc[order], hashes[order]
     new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (hashes[1:] != hashes[:-1])])) if len(doc) else order
-    return doc[new], hashes[new], np.diff(np.append(new, len(doc)))
+    return doc[new], hashes[new]
 
 
-def signatures(doc: np.ndarray, hashes: np.ndarray, weight: np.ndarray, rows: int, places: int) -> np.ndarray:
+def signatures(doc: np.ndarray, hashes: np.ndarray, rows: int, places: int) -> np.ndarray:
     """ProbMinHash signatures: per row and place, the shingle with the first arrival there."""
     first = np.full(rows * places, np.inf)
     winner = np.zeros(rows * places, np.uint64)
@@ -55,22 +56,22 @@ def signatures(doc: np.ndarray, hashes: np.ndarray, weight: np.ndarray, rows: in
     while len(doc):
         turn += _STEP
         draw = mix(hashes + turn)
-        time = time - np.log((draw.astype(np.float64) + 1) / 2.0**64) / weight
+        time = time - np.log((draw.astype(np.float64) + 1) / 2.0**64)
         place = doc * places + (mix(draw) % np.uint64(places)).astype(np.int64)
         early = np.flatnonzero(time < first[place])
         np.minimum.at(first, place[early], time[early])
         won = early[time[early] == first[place[early]]]
         winner[place[won]] = hashes[won]
         go_on = time < first.reshape(rows, places).max(axis=1)[doc]
-        doc, hashes, weight, time = doc[go_on], hashes[go_on], weight[go_on], time[go_on]
+        doc, hashes, time = doc[go_on], hashes[go_on], time[go_on]
     return winner.reshape(rows, places)
 
 
 def _band_keys(batches):
     for batch in slices(batches):
-        doc, hashes, n = shingles(batch)
+        doc, hashes = shingles(batch)
         rows = batch.num_rows
-        places = signatures(doc, hashes, 1 + np.log(n), rows, BANDS * BAND_PLACES).reshape(rows, BANDS, BAND_PLACES)
+        places = signatures(doc, hashes, rows, BANDS * BAND_PLACES).reshape(rows, BANDS, BAND_PLACES)
         keys = np.zeros((rows, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for i in range(BAND_PLACES):
             keys = mix(keys * _STEP + places[:, :, i])
@@ -82,7 +83,7 @@ def _band_keys(batches):
 
 def _shingle_sets(batches):
     for batch in slices(batches):
-        doc, hashes, _ = shingles(batch)
+        doc, hashes = shingles(batch)
         bounds = np.searchsorted(doc, np.arange(batch.num_rows + 1))
         sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.astype(np.uint32).view(np.int32)))
         yield pa.RecordBatch.from_arrays([batch.column("digest"), sets], names=["digest", "shingles"])

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import numpy as np
 
 from shelfprice.llm import decontamination, near_duplicates, repeated_spans
+from tests.llm.conftest import words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -45,6 +47,16 @@ def test_classes_hold_all_similar_texts(docs, texts, no_docs):
     assert len(rows) == len(first) and {r.doc_id for r in rows} == set(first.values()) and {(r.digest, r.version) for r in rows} == {("own", 7)}
 
 
+def test_repeated_lines_do_not_hide_near_copies(spark, docs):
+    """Texts whose near copy repeats one line a hundred times. All words are made up."""
+    rng, rows = random.Random(8), []
+    for i in range(40):
+        text, line = " ".join(words(rng, 160)), " ".join(words(rng, 20))
+        rows += [(2 * i, text), (2 * i + 1, text + f"\n{line}" * 100)]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id) for r in got} == {(i, i - i % 2) for i in range(80)}
+
+
 def test_large_groups_are_compared_in_full():
     rng = np.random.default_rng(3)
     base = np.arange(200)
