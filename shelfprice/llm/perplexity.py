@@ -18,6 +18,8 @@ from shelfprice.llm.text_stats import text_stats
 from shelfprice.session import materialize
 
 BAND_WIDTH = 4.0
+#: Texts that are nearly all alike are not told apart by less.
+LEAST_DEVIATION = 0.001
 ORDER = 5
 
 
@@ -102,8 +104,9 @@ def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     """Text counts, perplexity and verdict of every document.
 
     ``base_failed``: under 20 words, or over 30 % of them in repeated 8-word windows. ``kept``: not base_failed,
-    and log-perplexity within ``band_width`` robust standard deviations of its language's median. The deviation
-    is widened for short texts, whose mean varies more. Null languages form one group; null and empty texts fail the base rules.
+    and log-perplexity within ``band_width`` robust standard deviations of the median. Both are taken from the documents
+    of the same language and length class, a doubling of the number of words, since short texts vary more; where all of
+    these fail the base rules, there is no band. Null languages form one group; null and empty texts fail the base rules.
     """
     model = share_table(run_chances(docs).select("gram", F.log("chance")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -120,14 +123,17 @@ def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
         score, "doc_id long, lang string, " + ", ".join(f"{c} long" for c in counts) + ", log_perplexity double"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed)
-    # A language is one row of sketches, so this table is as small as the list of languages.
-    bands = (scored.where(~F.col("base_failed")).groupBy("lang")
+    scored = scored.withColumn("length", F.floor(F.log2(F.greatest("n_words", F.lit(1)))))
+
+    # A language and length is one row of sketches, so this table is as small as the list of languages.
+    bands = (scored.where(~F.col("base_failed")).groupBy("lang", "length")
              .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q"))
-             .select(F.col("lang").alias("of"), F.col("q")[1].alias("middle"),
-                     F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.01)).alias("deviation")))
-    reach = band_width * F.col("deviation") * (1 + F.sqrt(200 / F.greatest("n_words", F.lit(1))))
-    inside = F.abs(F.col("log_perplexity") - F.col("middle")) <= reach
-    return scored.join(F.broadcast(bands), F.col("lang").eqNullSafe(F.col("of")), "left").select(
+             .select(F.col("lang").alias("of"), F.col("length").alias("of_length"), F.col("q")[1].alias("middle"),
+                     F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(LEAST_DEVIATION)).alias("deviation")))
+    middle, reach = F.col("middle"), band_width * F.col("deviation")
+    inside = F.abs(F.col("log_perplexity") - middle) <= reach
+    own = F.col("lang").eqNullSafe(F.col("of")) & (F.col("length") == F.col("of_length"))
+    return scored.join(F.broadcast(bands), own, "left").select(
         "doc_id", *counts, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"),
-        F.exp("log_perplexity").alias("perplexity"), F.exp(F.col("middle") - reach).alias("lowest"),
-        F.exp(F.col("middle") + reach).alias("highest"))
+        F.exp("log_perplexity").alias("perplexity"), F.exp(middle - reach).alias("lowest"),
+        F.exp(middle + reach).alias("highest"))

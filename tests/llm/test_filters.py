@@ -113,6 +113,19 @@ def test_rare_runs_count_in_a_large_corpus(spark, docs):
         assert abs(got[1000 + i] * _chance(levels, text.encode()) - 1) < 1e-5
 
 
+def test_band_is_as_wide_as_stated(spark, docs):
+    """At every length the band spans four robust deviations of the texts of this length. All words are made up."""
+    rng = random.Random(9)
+    usual = words(rng, 300)
+    rows = [(i, " ".join(rng.choices(usual, k=(40, 200)[i % 2])), "en") for i in range(600)]
+    got = perplexity.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    for parity in (0, 1):
+        own = [r for r in got if r.doc_id % 2 == parity]
+        low, high = np.quantile(np.log([r.perplexity for r in own]), [0.25, 0.75])
+        for r in own:
+            assert abs(np.log(r.highest / r.lowest) / (8 * (high - low) / 1.349) - 1) < 0.1
+
+
 def test_shared_table(spark, docs):
     keys = np.unique(np.random.default_rng(4).integers(-2**63, 2**63 - 1, 5000))
     table = shared_tables.share_table(spark.createDataFrame([(k, k % 97) for k in keys.tolist()], "key long, value int"))
