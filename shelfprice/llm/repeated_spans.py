@@ -1,6 +1,6 @@
 """Removing byte strings that already occur earlier in the corpus.
 
-This is prefix doubling over chosen positions. Within every 100-byte string the 48-byte string with the least hash is its
+Equal strings are found by grouping hashes at chosen positions. Within every 100-byte string the 48-byte string with the least hash is its
 anchor, so equal strings have equal anchors at the same place, and about one position in 27 is an anchor. Spark sorts the
 positions by the rank of their anchor and of the longer span around it. Anchors that are unique drop out at once, equal spans
 settle all their strings together, and only strings near the edge of a repeat are sorted once more at full length.
