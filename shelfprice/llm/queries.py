@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm import (decontamination, packing, perplexity, site_quality, token_files, token_histogram, toxicity,
+from shelfprice.llm import (decontamination, mixing, packing, perplexity, site_quality, token_files, token_histogram, toxicity,
                             url_filter)
 from shelfprice.llm.near_duplicates import near_duplicate_classes
 from shelfprice.llm.repeated_spans import removal_report
@@ -74,3 +74,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Report what is left of each document without the 100-byte strings that occur earlier."""
     return removal_report(stored_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents so that the sources give their shares: how many words of each document the mix takes."""
+    mix = mixing.mix_sources(stored_table(spark, folder, "documents"), F.array("source"))
+    return mix.select("doc_id", "size", F.col("source_sizes")[0].alias("source_size"), F.col("targets")[0].alias("target"), "taken")
