@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfprice.functions import dates
 from shelfprice.operators import (category, demand, predictions, quality, repricing, runlog, sales,
                                   sketches, tutor)
-from shelfprice.plans import pricing
+from shelfprice.plans import evaluation, pricing
 from shelfprice.sources.tables import read_table
 
 AS_OF = dt.date(2023, 6, 1)
@@ -129,6 +129,11 @@ def duplicate_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_sales_report(_raw(spark, folder))
 
 
+def implausible_prices(spark: SparkSession, folder: str, factor: float = 10) -> DataFrame:
+    """Lines whose price is zero or far from the product's usual price."""
+    return quality.implausible_prices(_raw(spark, folder), _product(spark, folder), factor)
+
+
 def sales_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls per column of the raw sales table."""
     return quality.sales_null_profile(_raw(spark, folder))
@@ -203,6 +208,16 @@ def fit_residuals(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return demand.fit_residuals(demand.fit_ols(daily), daily)
 
 
+def demand_model_backtest(spark: SparkSession, folder: str, run_dates: Sequence | None = None, seed: int = SEED) -> DataFrame:
+    """Both demand models of every weekly run against the sales of the week that it prices."""
+    return evaluation.demand_model_backtest(spark, _raw(spark, folder), _product(spark, folder), run_dates or weekly_runs(), seed)
+
+
+def price_change_impact(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
+    """Expected volume and revenue at each recommended price and at the price last charged."""
+    return evaluation.price_change_impact(spark, _raw(spark, folder), _product(spark, folder), as_of)
+
+
 def unfitted_products(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Window products without a least-squares fit, with the reason."""
     lines = sales.sales_window(_raw(spark, folder), as_of)

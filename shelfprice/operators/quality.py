@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions import dates, keys
 from shelfprice.operators import sales
 from shelfprice.schemas import SALES_COLUMNS, TEXT_LIMITS
+from shelfprice.session import materialize
 
 PRIMARY_KEYS = {
     "price_history": ["ph_id"],
@@ -72,22 +73,45 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_sales_report(raw: DataFrame) -> DataFrame:
     """Every line id stored more than once: copies, versions, load times and whether values changed.
 
-    ``changed`` compares every column except ``loaded_at`` with nulls equal to nulls:
-    a column differs when its smallest and largest values differ or only some rows are null.
+    ``changed`` compares every column except ``loaded_at`` with nulls equal to nulls. Nearly all ids occur once, so a line is
+    reduced to two hashes of its values before it is shuffled, once; together they have 128 bits.
     """
-    others = [c for c in SALES_COLUMNS if c not in ("ph_id", "loaded_at")]
-    aggs = [F.count("*").alias("n_rows"), F.count_distinct("loaded_at").alias("n_versions"),
-            F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded")]
-    for c in others:
-        aggs += [F.count(c).alias(f"_n_{c}"), F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
-    grouped = raw.groupBy("ph_id").agg(*aggs).filter(F.col("n_rows") > 1)
-    diffs = [((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("n_rows")))
-             | F.coalesce(F.col(f"_lo_{c}") != F.col(f"_hi_{c}"), F.lit(False)) for c in others]
-    changed = diffs[0]
-    for d in diffs[1:]:
-        changed = changed | d
-    return grouped.select("ph_id", "n_rows", "n_versions", "first_loaded", "last_loaded",
-                          changed.alias("changed"))
+    others = [F.col(c) for c in SALES_COLUMNS if c not in ("ph_id", "loaded_at")]
+    nulls = F.concat(*(c.isNull().cast("int").cast("string") for c in others))  # a hash skips nulls
+    rows = raw.select("ph_id", "loaded_at", F.xxhash64(F.lit(1), nulls, *others).alias("_a"), F.xxhash64(F.lit(2), nulls, *others).alias("_b")).repartition("ph_id")
+    grouped = rows.groupBy("ph_id", "loaded_at").agg(
+        F.count("*").alias("n"), *(f(c).alias(f"{c}_{f.__name__}") for c in ("_a", "_b") for f in (F.min, F.max)))
+    found = grouped.groupBy("ph_id").agg(
+        F.sum("n").alias("n_rows"), F.count("*").alias("n_versions"), F.min("loaded_at").alias("first_loaded"),
+        F.max("loaded_at").alias("last_loaded"),
+        ((F.min("_a_min") != F.max("_a_max")) | (F.min("_b_min") != F.max("_b_max"))).alias("changed"))
+    return found.filter(F.col("n_rows") > 1)
+
+
+def implausible_prices(raw: DataFrame, product: DataFrame, factor: float = 10) -> DataFrame:
+    """Current lines whose price is no positive number, or ``factor`` times above or below the product's usual price.
+
+    The usual price is the median of the product's positive prices, the lower one of two. Lines are first counted per product and
+    price, so a product with very many lines has a row per price only, and the few implausible pairs of product
+    and price then pick their lines.
+    """
+    # The lines are read twice; saving these columns spares finding the current versions again.
+    lines = materialize(sales.current_lines(raw).filter(F.col("price").isNotNull() & F.col("product_id").isNotNull())
+                        .select("ph_id", "date", "price", "product_id"))
+    named = (lines.groupBy("product_id", "price").agg(F.count("*").alias("_n"))
+             .join(sales.keyed_products(product).select("product_id", sales.PRODUCT_KEY), "product_id"))
+    usable = (F.col("price") > 0) & (F.col("price") < float("inf"))
+    prices = named.filter(usable).groupBy(sales.PRODUCT_KEY, "price").agg(F.sum("_n").alias("_n"))
+    product_ = Window.partitionBy(sales.PRODUCT_KEY)
+    ranked = prices.select(sales.PRODUCT_KEY, "price", F.sum("_n").over(product_.orderBy("price")).alias("_upto"),
+                           F.sum("_n").over(product_).alias("_all"))
+    usual = ranked.filter(F.col("_upto") * 2 >= F.col("_all")).groupBy(sales.PRODUCT_KEY).agg(F.min("price").alias("usual_price"))
+    price, typical = F.col("price").cast("double"), F.col("usual_price").cast("double")
+    odd = ~usable | (price >= typical * factor) | (price * factor <= typical)
+    pairs = (named.join(usual, sales.PRODUCT_KEY, "left").filter(odd)
+             .select("product_id", F.col("price").alias("_price"), sales.PRODUCT_KEY, "usual_price"))
+    return (lines.join(pairs, (lines["product_id"] == pairs["product_id"]) & (F.col("price") == F.col("_price")))
+            .select("ph_id", sales.PRODUCT_KEY, "date", "price", "usual_price"))
 
 
 def sales_null_profile(raw: DataFrame) -> DataFrame:

@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfprice import schemas
 from shelfprice.functions import dates, keys, measures
 from shelfprice.operators.joins import join_unique_dimension
+from shelfprice.operators.numbering import number_rows
 from shelfprice.schemas import SALES_COLUMNS
 
 PRODUCT_KEY = "product_name"
@@ -130,13 +132,48 @@ def unknown_product_sales(lines: DataFrame, product: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- per product and day
 
-def daily_by_id(lines: DataFrame) -> DataFrame:
-    """Exact per ``(product_id, date)`` sums: lines, volume and revenue (decimals)."""
-    return (lines.filter(F.col("date").isNotNull() & F.col("product_id").isNotNull())
+def daily_sums(lines: DataFrame) -> DataFrame:
+    """Exact sums per ``(product_id, date)``, in a form that can be added up and subtracted (``schemas.DAILY_SUMS``)."""
+    sums = (lines.filter(F.col("date").isNotNull() & F.col("product_id").isNotNull())
+            .select("product_id", "date", measures.exact_volume().alias("volume"), measures.exact_revenue().alias("revenue"))
             .groupBy("product_id", "date")
             .agg(F.count("*").alias("n_lines"),
-                 F.sum(measures.exact_volume()).alias("volume"),
-                 F.sum(measures.exact_revenue()).alias("revenue")))
+                 F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"), F.count("volume").alias("n_volumes"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"), F.count("revenue").alias("n_revenues")))
+    return sums.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.DAILY_SUMS.fields))
+
+
+_SUMMED = ("n_lines", "volume", "n_volumes", "revenue", "n_revenues")
+
+
+def negated(sums: DataFrame) -> DataFrame:
+    """Daily sums to take away from others."""
+    return sums.select("product_id", "date", *((-F.col(c)).alias(c) for c in _SUMMED))
+
+
+def added_up(sums: DataFrame) -> DataFrame:
+    """One row per ``(product_id, date)`` from several; days that no line is left of disappear."""
+    total = sums.groupBy("product_id", "date").agg(*(F.sum(c).alias(c) for c in _SUMMED)).filter(F.col("n_lines") != 0)
+    return total.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.DAILY_SUMS.fields))
+
+
+def sums_between(sales: DataFrame, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
+    """Daily sums dated in ``[lo, hi)``, from raw sales lines or from stored daily sums."""
+    if "n_volumes" not in sales.columns:
+        return daily_sums(current_lines(sales, lo, hi))
+    for bound, holds in ((lo, F.col("date") >= F.lit(lo)), (hi, F.col("date") < F.lit(hi))):
+        sales = sales if bound is None else sales.filter(holds)
+    return sales
+
+
+def totals_by_name(sums: DataFrame, product: DataFrame) -> DataFrame:
+    """Daily totals per product name, from daily sums per product id."""
+    value = lambda name, count: F.when(F.col(count) > 0, F.col(name))
+    prod = keyed_products(product).select("product_id", PRODUCT_KEY)
+    return (sums.join(prod, "product_id", "inner")
+            .groupBy(PRODUCT_KEY, "date")
+            .agg(F.sum("n_lines").alias("n_lines"), F.sum(value("volume", "n_volumes")).alias("volume"),
+                 F.sum(value("revenue", "n_revenues")).alias("revenue")))
 
 
 def daily_totals(lines: DataFrame, product: DataFrame) -> DataFrame:
@@ -145,13 +182,7 @@ def daily_totals(lines: DataFrame, product: DataFrame) -> DataFrame:
     Every day with a line of a keyed product is present, including days whose volume
     is not positive; ``daily_demand`` drops those.
     """
-    by_id = daily_by_id(lines)
-    prod = keyed_products(product).select("product_id", PRODUCT_KEY)
-    return (by_id.join(prod, "product_id", "inner")
-            .groupBy(PRODUCT_KEY, "date")
-            .agg(F.sum("n_lines").alias("n_lines"),
-                 F.sum("volume").alias("volume"),
-                 F.sum("revenue").alias("revenue")))
+    return totals_by_name(daily_sums(lines), product)
 
 
 def exact_daily_price(revenue: Column, volume: Column) -> Column:
@@ -210,17 +241,16 @@ def top_products(counts: DataFrame, k: int | None = 3, group_keys: Sequence[str]
 
     ``k=None`` keeps every product. With group keys the ranking is a windowed
     ``row_number() <= k``, which Spark turns into a per-partition limit ahead of the
-    shuffle; without keys it is a single top-k (no global sort).
+    shuffle; without keys it is a single top-k (no global sort), or a numbering over all tasks.
     """
     order = [F.col("n_lines").desc(), F.col(PRODUCT_KEY).asc()]
     if group_keys:
         w = Window.partitionBy(*group_keys).orderBy(*order)
         ranked = counts.withColumn("rank", F.row_number().over(w))
         return ranked.filter(F.col("rank") <= k) if k is not None else ranked
-    top = counts.orderBy(*order)
-    if k is not None:
-        top = top.limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    if k is None:
+        return number_rows(counts, order, 0, "rank")
+    return counts.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 # --------------------------------------------------------------------------- several run dates

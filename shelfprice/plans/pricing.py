@@ -37,17 +37,17 @@ def run_totals(spark: SparkSession, raw: DataFrame, product: DataFrame,
                run_dates: Sequence[dt.date | str], window: tuple[int, int] | None = None, current: bool = False) -> DataFrame:
     """Daily totals ``(as_of, product_name, date, n_lines, volume, revenue)`` for each run's window.
 
-    ``window`` is ``(lag_weeks, span_weeks)``, by default 57 and 5. With ``current``
-    the lines are already current (a clean table), so only the date range is applied.
+    ``window`` is ``(lag_weeks, span_weeks)``, by default 57 and 5. ``raw`` holds sales lines, or daily sums as the clean
+    sales table keeps them, of which only the windows' dates are read. With ``current`` the lines are already current (a clean
+    table), so only the date range is applied.
     """
     lag, span = window or (dates.LAG_WEEKS, dates.SPAN_WEEKS)
     lo, hi = sales.span_of(run_dates, lag, span)
     if current:
-        lines = raw.filter((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi)))
+        sums = sales.daily_sums(raw.filter((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi))))
     else:
-        lines = sales.current_lines(raw, lo, hi)
-    totals = sales.daily_totals(lines, product)
-    return sales.by_run(spark, totals, run_dates, lag, span)
+        sums = sales.sums_between(raw, lo, hi)
+    return sales.by_run(spark, sales.totals_by_name(sums, product), run_dates, lag, span)
 
 
 def product_rows(spark: SparkSession, raw: DataFrame, product: DataFrame, run_dates: Sequence[dt.date | str],
@@ -111,11 +111,11 @@ def prices_ols(spark: SparkSession, raw: DataFrame, product: DataFrame,
                current: bool = False, names: DataFrame | None = None) -> DataFrame:
     """Least-squares prices per ``(as_of, product_name)`` for the top ``k`` (all when ``None``).
 
-    ``names`` (a ``product_name`` column) restricts pricing to those products.
+    ``names`` (a ``product_name`` column) restricts pricing to those products, with an ``as_of`` column on that run date only.
     """
     rows = product_rows(spark, raw, product, run_dates, None, window, current)
     if names is not None:
-        rows = rows.join(names.select(sales.PRODUCT_KEY).distinct(), sales.PRODUCT_KEY, "left_semi")
+        rows = rows.join(names, [key for key in RUN_KEYS if key in names.columns], "left_semi")
     rows = _top(rows, k)
     reason = _reason(F.col("n"), F.coalesce(F.col("x_min") < F.col("x_max"), F.lit(False)))
     return _priced(rows, demand.ols_struct(), demand.ols_fittable(), reason)

@@ -88,6 +88,37 @@ DAILY_DEMAND = T.StructType(
     ]
 )
 
+# Dates that a planned update of stored lines changes, and whether lines leave them.
+PLANNED_DATES = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("rewritten", T.BooleanType()),
+    ]
+)
+
+# The dates that each line id was ever stored under, by range of ids.
+LINE_PLACES = T.StructType(
+    [
+        T.StructField("ph_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("id_range", T.LongType()),
+    ]
+)
+
+# Exact sums per product id and day. The two counts tell a sum of nothing but nulls from zero.
+DAILY_SUMS = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("n_lines", T.LongType()),
+        T.StructField("volume", T.DecimalType(38, 3)),
+        T.StructField("n_volumes", T.LongType()),
+        T.StructField("revenue", T.DecimalType(38, 5)),
+        T.StructField("n_revenues", T.LongType()),
+    ]
+)
+
 WEEKLY_TOP = T.StructType(
     [
         T.StructField("week_start", T.DateType()),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +77,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str, replaced:
     stale = replaced.select(key).distinct().join(written, key.eqNullSafe(F.col("_written")), "left_anti")
     stored = df.sparkSession.read.schema(df.schema).parquet(path).select(key.alias("_stored")).distinct()
     # At most one value per partition of the table; each is a folder that gets an empty file set.
-    for (value,) in stale.join(stored, key.eqNullSafe(F.col("_stored")), "left_semi").collect():
+    empty_partitions(df, path, partition_by, [r[0] for r in stale.join(stored, key.eqNullSafe(F.col("_stored")), "left_semi").collect()])
+
+
+def empty_partitions(df: DataFrame, path: str, partition_by: str, values: Iterable) -> None:
+    """Leave no rows in these partitions of a table with the columns of ``df``."""
+    for value in values:
         folder = f"{partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
         df.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
