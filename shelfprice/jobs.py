@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfprice.functions import dates
 from shelfprice.operators import (category, demand, predictions, quality, repricing, runlog, sales,
                                   sketches, tutor)
-from shelfprice.plans import evaluation, pricing
+from shelfprice.plans import evaluation, pooled, pricing
 from shelfprice.sources.tables import read_table
 
 AS_OF = dt.date(2023, 6, 1)
@@ -134,6 +134,11 @@ def implausible_prices(spark: SparkSession, folder: str, factor: float = 10) ->
     return quality.implausible_prices(_raw(spark, folder), _product(spark, folder), factor)
 
 
+def price_change_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly volume and revenue before and after every change of a shelf price."""
+    return quality.price_change_response(_raw(spark, folder), _product(spark, folder))
+
+
 def sales_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls per column of the raw sales table."""
     return quality.sales_null_profile(_raw(spark, folder))
@@ -213,6 +218,16 @@ def demand_model_backtest(spark: SparkSession, folder: str, run_dates: Sequence
     return evaluation.demand_model_backtest(spark, _raw(spark, folder), _product(spark, folder), run_dates or weekly_runs(), seed)
 
 
+def pooled_demand_prices(spark: SparkSession, folder: str, run_dates: Sequence | None = None) -> DataFrame:
+    """A usable price for every product sold in each run's window, learned across products."""
+    return pooled.pooled_demand_prices(spark, _raw(spark, folder), _product(spark, folder), run_dates or weekly_runs())
+
+
+def recommendation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue before and after each run, for followed recommendations and for the others."""
+    return predictions.recommendation_outcomes(read_table(spark, folder, "price_prediction_history"), daily_demand(spark, folder))
+
+
 def price_change_impact(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     """Expected volume and revenue at each recommended price and at the price last charged."""
     return evaluation.price_change_impact(spark, _raw(spark, folder), _product(spark, folder), as_of)

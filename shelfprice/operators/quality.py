@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfprice.functions import dates, keys
+from shelfprice.functions import dates, keys, measures
 from shelfprice.operators import sales
 from shelfprice.schemas import SALES_COLUMNS, TEXT_LIMITS
 from shelfprice.session import materialize
@@ -88,16 +88,17 @@ def duplicate_sales_report(raw: DataFrame) -> DataFrame:
     return found.filter(F.col("n_rows") > 1)
 
 
-def implausible_prices(raw: DataFrame, product: DataFrame, factor: float = 10) -> DataFrame:
-    """Current lines whose price is no positive number, or ``factor`` times above or below the product's usual price.
+def _priced_lines(raw: DataFrame, *columns: str) -> DataFrame:
+    # Read more than once; saving the columns in use spares finding the current versions again.
+    return materialize(sales.current_lines(raw).filter(F.col("price").isNotNull() & F.col("product_id").isNotNull())
+                       .select("ph_id", "date", "price", "product_id", *columns))
+
+
+def _implausible_pairs(lines: DataFrame, product: DataFrame, factor: float) -> DataFrame:
+    """``(product_id, _price, product_name, usual_price)`` of all implausible prices.
 
-    The usual price is the median of the product's positive prices, the lower one of two. Lines are first counted per product and
-    price, so a product with very many lines has a row per price only, and the few implausible pairs of product
-    and price then pick their lines.
+    Lines are first counted per product and price, so a product with very many lines has a row per price only.
     """
-    # The lines are read twice; saving these columns spares finding the current versions again.
-    lines = materialize(sales.current_lines(raw).filter(F.col("price").isNotNull() & F.col("product_id").isNotNull())
-                        .select("ph_id", "date", "price", "product_id"))
     named = (lines.groupBy("product_id", "price").agg(F.count("*").alias("_n"))
              .join(sales.keyed_products(product).select("product_id", sales.PRODUCT_KEY), "product_id"))
     usable = (F.col("price") > 0) & (F.col("price") < float("inf"))
@@ -108,12 +109,48 @@ def implausible_prices(raw: DataFrame, product: DataFrame, factor: float = 10) -
     usual = ranked.filter(F.col("_upto") * 2 >= F.col("_all")).groupBy(sales.PRODUCT_KEY).agg(F.min("price").alias("usual_price"))
     price, typical = F.col("price").cast("double"), F.col("usual_price").cast("double")
     odd = ~usable | (price >= typical * factor) | (price * factor <= typical)
-    pairs = (named.join(usual, sales.PRODUCT_KEY, "left").filter(odd)
-             .select("product_id", F.col("price").alias("_price"), sales.PRODUCT_KEY, "usual_price"))
+    return (named.join(usual, sales.PRODUCT_KEY, "left").filter(odd)
+            .select("product_id", F.col("price").alias("_price"), sales.PRODUCT_KEY, "usual_price"))
+
+
+def implausible_prices(raw: DataFrame, product: DataFrame, factor: float = 10) -> DataFrame:
+    """Current lines whose price is no positive number, or ``factor`` times above or below the product's usual price.
+
+    The usual price is the median of the product's positive prices, the lower one of two. The few implausible pairs of
+    product and price pick their lines.
+    """
+    lines = _priced_lines(raw)
+    pairs = _implausible_pairs(lines, product, factor)
     return (lines.join(pairs, (lines["product_id"] == pairs["product_id"]) & (F.col("price") == F.col("_price")))
             .select("ph_id", sales.PRODUCT_KEY, "date", "price", "usual_price"))
 
 
+def price_change_response(raw: DataFrame, product: DataFrame, factor: float = 10) -> DataFrame:
+    """Weekly volume and revenue before and after each change of a product's shelf price.
+
+    A week's price is the one on most of the product's lines, the lowest on ties; it is compared with that of the product's
+    latest earlier week with sales. Implausible prices are left out. Lines are added up per product id, week and price before
+    anything is joined.
+    """
+    lines = _priced_lines(raw, "sales_qty_base", "sales_qty")
+    pairs = _implausible_pairs(lines, product, factor).select(F.col("product_id").alias("_id"), "_price")
+    sums = lines.filter(F.col("date").isNotNull()).groupBy("product_id", "price", dates.week_start("date").alias("week_start")).agg(
+        F.count("*").alias("_n"), F.sum(measures.exact_volume()).alias("_volume"), F.sum(measures.exact_revenue()).alias("_revenue"))
+    weekly = (sums.join(pairs, (sums["product_id"] == F.col("_id")) & (sums["price"] == F.col("_price")), "left_anti")
+              .join(sales.keyed_products(product).select("product_id", sales.PRODUCT_KEY), "product_id")
+              .groupBy(sales.PRODUCT_KEY, "week_start", measures.exact_price().alias("price"))
+              .agg(F.sum("_n").alias("_n"), F.sum("_volume").alias("_volume"), F.sum("_revenue").alias("_revenue"))
+              .groupBy(sales.PRODUCT_KEY, "week_start")
+              .agg(F.max_by("price", F.struct("_n", -F.col("price"))).alias("price"),
+                   F.coalesce(F.sum("_volume"), F.lit(0)).cast("double").alias("sales_amount"),
+                   F.coalesce(F.sum("_revenue"), F.lit(0)).cast("double").alias("revenue")))
+    earlier = Window.partitionBy(sales.PRODUCT_KEY).orderBy("week_start")
+    values = ["week_start", "price", "sales_amount", "revenue"]
+    found = weekly.select(sales.PRODUCT_KEY, *values, *(F.lag(c).over(earlier).alias(f"prev_{c}") for c in values))
+    return (found.filter(F.col("price") != F.col("prev_price"))
+            .withColumns({c: F.col(c).cast("double") for c in ("price", "prev_price")}))
+
+
 def sales_null_profile(raw: DataFrame) -> DataFrame:
     """Rows and nulls per column of the raw sales table in one pass (NaN is not null)."""
     cols = list(raw.columns)

@@ -40,3 +40,8 @@ def lines_for_series(product_id, prices, volumes, first_id=1, start_offset=0):
     """Sales lines giving one product the daily (price, volume) series, one line per day."""
     return [line(first_id + i, start_offset + i, p, 1.0, int(v), product_id)
             for i, (p, v) in enumerate(zip(prices, volumes))]
+
+
+def demand_lines(n_days, first_id=100, product_id=1, loaded_at=LOAD):
+    """One line a day at three alternating prices, with volumes that fall as the price rises."""
+    return [line(first_id + i, i, 10 + i % 3, 1.0, 9 - i % 3 * 2 + i % 2, product_id, loaded_at) for i in range(n_days)]
