@@ -8,13 +8,12 @@ and the codes between it and that target; each round either resolves the node
 through an already resolved target or doubles its jump. A tree of depth ``d``
 needs about ``log2(d) + 1`` rounds of joins whatever its size, and each round's
 result is checkpointed so lineage stays short. Nodes whose chain ends at a missing
-parent or loops never resolve and keep a null depth and path.
+parent or loops never resolve and keep a null depth and path. A chain that comes back to a node it has passed
+is set aside at once, with all that leads into it, so no path grows beyond twice the nodes on it.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,29 +44,33 @@ def _resolve(category: DataFrame) -> tuple[DataFrame, DataFrame]:
     pending = materialize(linked.filter(F.col("parent_code").isNotNull() & F.col("target").isNotNull())
                           .select("category_id", "target", F.lit(1).alias("dist"),
                                   F.array("code").alias("codes"), F.array("category_id").alias("ids")))
-    total = category.count()
-    rounds = int(math.ceil(math.log2(max(total, 1)))) + 2
-    for _ in range(rounds):
-        if pending.isEmpty():
-            break
+    looping = pending.select("category_id").limit(0)
+    while not pending.isEmpty():
+        astray = pending.join(looping.select(F.col("category_id").alias("target")), "target", "left_semi").select("category_id")
+        passed, pending = pending, pending.join(astray, "category_id", "left_anti")
         r = resolved.select(F.col("category_id").alias("target"), F.col("depth").alias("_d"),
                             F.col("codes").alias("_c"), F.col("ids").alias("_i"))
         done = (pending.join(r, "target", "inner")
                 .select("category_id", (F.col("_d") + F.col("dist")).alias("depth"),
                         F.concat("_c", "codes").alias("codes"), F.concat("_i", "ids").alias("ids")))
-        p = pending.select(F.col("category_id").alias("target"), F.col("target").alias("_t"),
+        p = passed.select(F.col("category_id").alias("target"), F.col("target").alias("_t"),
                            F.col("dist").alias("_dist"), F.col("codes").alias("_c"), F.col("ids").alias("_i"))
         jumped = (pending.join(p, "target", "inner")
                   .select("category_id", F.col("_t").alias("target"), (F.col("dist") + F.col("_dist")).alias("dist"),
                           F.concat("_c", "codes").alias("codes"), F.concat("_i", "ids").alias("ids")))
         resolved = materialize(resolved.unionByName(done))
-        pending = materialize(jumped)
-    return resolved, pending
+        jumped = materialize(jumped.withColumn("circling", F.array_contains("ids", F.col("target"))))
+        looping = materialize(looping.unionByName(astray).unionByName(jumped.where("circling").select("category_id")).distinct())
+        pending = jumped.where("not circling").drop("circling")
+    return resolved, looping
 
 
 def tree_levels(category: DataFrame) -> DataFrame:
     """Every node's code, parent code, depth, path from the root (codes joined by ``/``) and leaf flag."""
-    resolved, _ = _resolve(category)
+    return _levels(category, _resolve(category)[0])
+
+
+def _levels(category: DataFrame, resolved: DataFrame) -> DataFrame:
     n = nodes(category)
     parents = n.filter(F.col("parent_code").isNotNull()).select(F.col("parent_code").alias("code")).distinct()
     leaf = n.join(parents, "code", "left_anti").select("category_id").distinct().withColumn("is_leaf", F.lit(True))
@@ -82,7 +85,7 @@ def tree_check(category: DataFrame, product: DataFrame) -> DataFrame:
     """Nodes that break the tree's shape, one row per ``(category_id, problem)``."""
     resolved, looping = _resolve(category)
     n = nodes(category)
-    levels = tree_levels(category)
+    levels = _levels(category, resolved)
     dup_codes = n.groupBy("code").agg(F.count("*").alias("_k")).filter(F.col("_k") > 1).select("code")
     duplicate = n.join(dup_codes, "code", "left_semi").select("category_id", F.lit("duplicate_code").alias("problem"))
     held = n.filter(F.col("code").isNotNull()).select(F.col("code").alias("parent_code")).distinct()

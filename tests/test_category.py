@@ -39,6 +39,14 @@ def test_broken_shapes_are_reported(spark):
     assert levels[6].depth is None and levels[8].path is None and levels[4].depth == 3
 
 
+def test_all_that_leads_into_a_loop_is_reported(spark):
+    """Nodes 0 to 4 form a loop, 5 to 11 a tail into it, 20 its own parent; 30 is a sound root. Made up for the test."""
+    rows = [(i, f"c{i}", f"c{(i + 1) % 5}") for i in range(5)] + [(i, f"c{i}", f"c{i - 1}") for i in range(5, 12)]
+    cat = spark.createDataFrame(rows + [(20, "c20", "c20"), (30, "c30", "NULL")], schemas.CATEGORY)
+    found = category.tree_check(cat, products(spark, [])).where("problem = 'cycle'").collect()
+    assert sorted(r.category_id for r in found) == [*range(12), 20]
+
+
 def test_rollup_sums_children(spark):
     rows = [(1, "r", "NULL"), (2, "a", "r"), (3, "b", "r"), (4, "a1", "a"), (5, "a2", "a"), (6, "b1", "b")]
     cat = spark.createDataFrame(rows, schemas.CATEGORY)
