@@ -59,7 +59,7 @@ def weekly_price_cycle(spark: SparkSession, files: str, product: DataFrame, as_o
     day = dates.as_date(as_of)
     lines = spark.read.schema(schemas.PRICE_HISTORY).parquet(files).filter(F.col("loaded_at") < _midnight(day))
     log = read_parquet_or_none(spark, f"{store}/runs", schemas.DAG_RUNS)
-    last = log and log.agg(F.max("dt")).first()[0]
+    last = None if log is None else log.agg(F.max("dt")).first()[0]
     if last and day < last:
         sums = sales.daily_sums(sales.current_lines(lines))
     else:

@@ -42,6 +42,17 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
     return df if df is not None else spark.createDataFrame([], schema)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Has a write to this folder ever been completed, as its marker file tells?"""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return False
+        raise
+
+
 def _write_tasks(spark: SparkSession) -> int | None:
     # The session's shuffle partition count, when it is a plain number.
     try:
