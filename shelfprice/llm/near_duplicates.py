@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.components import connected_components
@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_PLACES = 20, 4
 #: Members of a group that one task compares at a time.
 GROUP_BLOCK = 500
+#: Members of a larger group that all others are compared with first.
+PIVOTS = 8
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -119,31 +121,76 @@ def _keyed(docs: DataFrame) -> DataFrame:
             .withColumn("id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))))
 
 
-def _links(docs: DataFrame, signed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) between distinct texts that connect all that are similar."""
-    # A bucket whose members are the same as another's adds nothing, so each set of members is compared once.
-    members = signed.select("digest", F.explode("bands").alias("band")).distinct()
-    buckets = (members.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("who"))
-               .where("n > 1").groupBy("n", "who").agg(F.min("band").alias("band")))
-    members = materialize(members.join(buckets.select("band", "n"), "band"))
+def _groups(n: int, links: list[tuple[int, int]]) -> np.ndarray:
+    """The group of each of ``n`` members that the links leave."""
+    group = np.arange(n)
+    for i, j in links:
+        group[group == group[j]] = group[i]
+    return group
+
+
+def _compare(members: DataFrame, docs: DataFrame, texts: DataFrame, least: float, *task: str) -> DataFrame:
+    """Links (a, b) among the members (band, digest, pivot and ``task``) that share a task.
+
+    Rows with a band say that member b is connected with the pivot a of this band.
+    """
     wanted = members.select("digest").distinct().join(texts, "digest").select("digest", "first.id")
     sets = (docs.select("digest", "id", "text").join(wanted, ["digest", "id"], "left_semi")
             .mapInArrow(_shingle_sets, "digest string, shingles array<int>").dropDuplicates(["digest"]))
 
-    # Large buckets are compared block by block, each pair of blocks in a task of its own.
-    blocks = F.ceil(F.col("n") / GROUP_BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("digest", "band"), blocks).cast("int")
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = (members.select("band", "digest", blocks.alias("blocks"), block.alias("block")).select("*", partner.alias("other"))
-               .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "digest"))
-
     def compare(table: pa.Table) -> pa.Table:
         names = table.column("digest").to_pylist()
         values = [x.values.to_numpy(zero_copy_only=False) for x in table.column("shingles")]
         links = similar_members(values, least) if len(names) > 1 else []
-        return pa.table({"a": pa.array([names[i] for i, _ in links], pa.string()), "b": pa.array([names[j] for _, j in links], pa.string())})
+        rows = [(names[i], names[j], None) for i, j in links]
+        pivots = np.flatnonzero(table.column("pivot").to_numpy(zero_copy_only=False)).tolist()
+        if pivots:
+            band, group = table.column("band")[0].as_py(), _groups(len(names), links)
+            rows += [(names[p], names[i], band) for p in pivots for i in np.flatnonzero(group == group[p]).tolist()]
+        a, b, bands = zip(*rows) if rows else ((), (), ())
+        return pa.table({"a": pa.array(a, pa.string()), "b": pa.array(b, pa.string()), "band": pa.array(bands, pa.int64())})
+
+    return members.join(sets, "digest").groupBy("band", *task).applyInArrow(compare, "a string, b string, band long")
 
-    return members.join(sets, "digest").groupBy("band", "low", "high").applyInArrow(compare, "a string, b string")
+
+def _slot(parts: Column, salt: int) -> Column:
+    return F.pmod(F.xxhash64("digest", "band", F.lit(salt)), parts).cast("int")
+
+
+def _links(docs: DataFrame, signed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between distinct texts that connect all that are similar.
+
+    Large buckets are cut into blocks, and each block is compared together with a few pivots of the whole bucket. Members
+    that reach the pivot with the largest following are connected. Only the others are then compared with all blocks.
+    """
+    # A bucket whose members are the same as another's adds nothing, so each set of members is compared once.
+    members = signed.select("digest", F.explode("bands").alias("band")).distinct()
+    buckets = (members.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("who"))
+               .where("n > 1").groupBy("n", "who").agg(F.min("band").alias("band")))
+    blocks = F.ceil(F.col("n") / GROUP_BLOCK).cast("int")
+    members = materialize(members.join(buckets.select("band", blocks.alias("blocks")), "band")
+                          .select("band", "digest", "blocks", _slot(F.col("blocks"), 0).alias("block")))
+    large = members.where("blocks > 1")
+    pivots = (large.groupBy("band", "blocks", _slot(F.lit(PIVOTS), 1)).agg(F.min("digest").alias("digest"))
+              .select("band", "digest", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("pivot")))
+    with_pivots = (large.select("band", "digest", "block", F.lit(False).alias("pivot")).unionByName(pivots)
+                   .groupBy("band", "digest", "block").agg(F.max("pivot").alias("pivot")))
+    small = members.where("blocks = 1").select("band", "digest", "block", F.lit(False).alias("pivot"))
+    found = materialize(_compare(small.unionByName(with_pivots), docs, texts, least, "block"))
+    links = found.where("band is null").select("a", "b")
+
+    followers = found.where("band is not null").select("band", F.col("a").alias("pivot"), F.col("b").alias("digest")).distinct()
+    best = (followers.groupBy("band", "pivot").agg(F.count("*").alias("n"))
+            .groupBy("band").agg(F.max(F.struct("n", "pivot")).alias("best")).select("band", "best.pivot"))
+    others = materialize(large.join(followers.join(best, ["band", "pivot"]), ["band", "digest"], "left_anti"))
+    if others.isEmpty():
+        return links
+    parts = others.groupBy("band").agg(F.ceil(F.count("*") / GROUP_BLOCK).cast("int").alias("parts"))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    everyone = large.join(parts, "band").select("band", "digest", "block", each("parts").alias("part"))
+    others = others.join(parts, "band").select("band", "digest", each("blocks").alias("block"), _slot(F.col("parts"), 2).alias("part"))
+    pairs = everyone.unionByName(others).distinct().withColumn("pivot", F.lit(False))
+    return links.union(_compare(pairs, docs, texts, least, "block", "part").select("a", "b"))
 
 
 def _classes(docs: DataFrame, least: float) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -57,6 +57,31 @@ def test_repeated_lines_do_not_hide_near_copies(spark, docs):
     assert {(r.doc_id, r.class_id) for r in got} == {(i, i - i % 2) for i in range(80)}
 
 
+def test_large_groups_are_compared_through_pivots(spark, docs, texts, monkeypatch):
+    """Groups far larger than a block: copies of one text with a few words changed, and a chain whose ends differ. All words are made up."""
+    rng = random.Random(12)
+    base, chain = words(rng, 120), words(rng, 120)
+    rows = []
+    for i in range(60):
+        near = list(base)
+        near[rng.randrange(120)] = f"new{i}"
+        rows.append(" ".join(near))
+    for i in range(30):
+        chain[4 * i] = f"step{i}"
+        rows.append(" ".join(chain))
+    for i in range(30):  # shares much of the first text, yet is similar to none
+        rows.append(" ".join(base[:70] + words(rng, 50)))
+    table = list(enumerate(rows)) + texts
+    table = [(i, t) for i, (_, t) in enumerate(table)]
+    root, first = _classes(table), {}
+    for i, t in table:
+        first.setdefault(root[t or ""], i)
+    monkeypatch.setattr(near_duplicates, "GROUP_BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 2)
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id) for r in got} == {(i, first[root[t or ""]]) for i, t in table}
+
+
 def test_large_groups_are_compared_in_full():
     rng = np.random.default_rng(3)
     base = np.arange(200)
