@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from shelfprice.llm.tokens import encoded, share_tokenizer
 from shelfprice.session import materialize
 
-FILLER_EVERY, FILLER = 32, 32
-
 PIECES = "part int, nth long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -67,25 +65,18 @@ def pack_histogram(counts: dict[int, int], size: int) -> np.ndarray:
 
 
 def cut_pieces(docs: DataFrame, size: int, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
-    """Encode whole texts and cut them every ``size`` ids; ``nth`` counts a task's pieces of equal length.
-
-    The rest of every ``FILLER_EVERY``-th document is cut into pieces of ``FILLER`` ids, which later
-    fill the gaps that whole documents leave.
-    """
+    """Encode whole texts and cut them every ``size`` ids; ``nth`` counts a task's pieces of equal length."""
     vocabulary = share_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches):
-        part, seen, docs_cut = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64), 0
+        part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch, ids in encoded(batches, vocabulary, end_id):
             rows = []
             for doc, raw in zip(batch.column("doc_id").to_pylist(), ids):
                 n = len(raw) // 4
-                docs_cut += 1
-                rest = n - n % size
-                cuts = [*range(0, rest, size), *range(rest, n, FILLER if docs_cut % FILLER_EVERY == 0 else size), n]
-                for start, end in zip(cuts, cuts[1:]):
-                    length = end - start
-                    rows.append((part, int(seen[length]), doc, start, length, zlib.crc32(raw[4 * start:4 * end]), n))
+                for start in range(0, n, size):
+                    length = min(size, n - start)
+                    rows.append((part, int(seen[length]), doc, start, length, zlib.crc32(raw[4 * start:4 * (start + length)]), n))
                     seen[length] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.int64()] * 6)],
@@ -97,7 +88,7 @@ def cut_pieces(docs: DataFrame, size: int, tokenizer: str | None = None, end_id:
 def pack_documents(docs: DataFrame, size: int = 4096, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
     """Pack all documents into sequences of at most ``size`` tokens, one row per piece.
 
-    Every document ends with the end id; a null or empty text is that id alone. Repeated rows
+    Only documents longer than that are cut. Every document ends with the end id; a null or empty text is that id alone. Repeated rows
     and repeated or null ids are packed as separate documents.
     """
     spark = docs.sparkSession

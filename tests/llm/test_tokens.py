@@ -55,6 +55,7 @@ def test_packing_places_every_token_once(docs, texts, encode):
         by_id[i].append(encode(t))
     for i, start, length, crc, total in own:
         assert any(len(x) == total and zlib.crc32(x[start:start + length].tobytes()) == crc for x in by_id[i])
+    assert len(pieces) == sum(-(-len(encode(t)) // size) for _, t in texts)
     assert len(sequences) <= 1.03 * sum(p.length for p in pieces) / size + 1
 
 
