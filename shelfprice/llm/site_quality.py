@@ -2,8 +2,8 @@
 
 A logistic classifier on text counts gives each document its own evidence. Hosts and the paths below
 them then get posteriors by hierarchical empirical Bayes: a host's share of good documents is shrunk toward the global share, a
-path's toward its host's, the more the fewer documents it has. The path's posterior replaces
-the global share as the document's prior.
+path's toward its host's. How much depends on the documents it has and on how far hosts, paths and documents differ
+among themselves, which is estimated from all of them. The path's posterior replaces the global share as the document's prior.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from shelfprice.session import materialize
 
 #: Labelled rows that the classifier is fitted on, at most.
 SAMPLE_ROWS = 100_000
+#: No site is taken to be wholly good or wholly bad.
+LEAST_RATE = 0.001
 KEYS = ["doc_id", "host", "path", "version"]
-HOST_WEIGHT, PATH_WEIGHT = 200.0, 100.0
 
 
 def _features(stats: dict[str, np.ndarray]) -> np.ndarray:
@@ -34,6 +35,28 @@ def _features(stats: dict[str, np.ndarray]) -> np.ndarray:
         np.sqrt(share("n_dup_lines", words)), stats["n_words"] < 20])
 
 
+def variances(groups: DataFrame) -> tuple[float, float, float, float]:
+    """Mean quality, and its variances between hosts, between paths of a host and between documents of a path.
+
+    ``groups`` has a row per path: (host, n, good, squares), with the sum of the qualities and of their squares. The three sums
+    of squares of a nested analysis of variance are set to what they are expected to be. Variances under zero are zero.
+    """
+    hosts = groups.groupBy("host").agg(
+        F.count("*").alias("paths"), F.sum("n").alias("m"), F.sum("good").alias("g"), F.sum("squares").alias("squares"),
+        F.sum(F.col("good") * F.col("good") / F.col("n")).alias("path_squares"), F.sum(F.col("n").cast("double") * F.col("n")).alias("nn"))
+    m, g = F.col("m").cast("double"), F.col("g")
+    sums = hosts.agg(F.count("*"), F.sum("paths"), F.sum(m), F.sum(g), F.sum("squares"), F.sum("path_squares"), F.sum(g * g / m),
+                     F.sum("nn"), F.sum(F.col("nn") / m), F.sum(m * m)).first()
+    n_hosts, n_paths, n, total, squares, by_path, by_host, nn, nn_host, mm = (float(x or 0) for x in sums)
+    if not n:
+        return 0.5, 0.0, 0.0, 0.0
+    share = lambda part, of: max(part, 0.0) / of if of > 1e-9 else 0.0
+    documents = share(squares - by_path, n - n_paths)
+    paths = share(by_path - by_host - (n_paths - n_hosts) * documents, n - nn_host)
+    hosts = share(by_host - total * total / n - (n_hosts - 1) * documents - (nn_host - nn / n) * paths, n - mm / n)
+    return total / n, hosts, paths, documents
+
+
 def _log_odds(share: Column) -> Column:
     return F.log(share / (1 - share))
 
@@ -69,14 +92,21 @@ def _scores(docs: DataFrame, labels: DataFrame, host: Column, path: Column, samp
     judged = counted.mapInArrow(judge, keys + "evidence double")
     good = 1 / (1 + F.exp(-F.col("evidence")))
     # A path's row goes into its host's and all rows into the global share, so documents are summed once.
-    paths = materialize(judged.groupBy("host", "path").agg(F.sum(good).alias("good"), F.count("*").alias("n")))
-    total, n = paths.agg(F.sum("good"), F.sum("n")).first()
-    prior = float(min(max((total or 0.5) / (n or 1), 0.001), 0.999))
-    hosts = (paths.groupBy("host").agg(F.sum("good").alias("g"), F.sum("n").alias("m"))
-             .select(F.col("host").alias("of"), ((F.col("g") + HOST_WEIGHT * prior) / (F.col("m") + HOST_WEIGHT)).alias("host_rate")))
+    paths = materialize(judged.groupBy("host", "path").agg(F.sum(good).alias("good"), F.sum(good * good).alias("squares"), F.count("*").alias("n")))
+    prior, between_hosts, between_paths, within = variances(paths)
+    prior = min(max(prior, LEAST_RATE), 1 - LEAST_RATE)
+
+    def posterior(rate: Column, center: Column, spread: float, noise: Column) -> Column:
+        trust = spread / (spread + noise) if spread else F.lit(0.0)
+        return F.least(F.greatest(center + trust * (rate - center), F.lit(LEAST_RATE)), F.lit(1 - LEAST_RATE))
+
+    m, n = F.col("m"), F.col("n")
+    noise = between_paths * F.col("nn") / (m * m) + within / m
+    hosts = (paths.groupBy("host").agg(F.sum("good").alias("g"), F.sum("n").alias("m"), F.sum(n.cast("double") * n).alias("nn"))
+             .select(F.col("host").alias("of"), posterior(F.col("g") / m, F.lit(prior), between_hosts, noise).alias("host_rate")))
     rates = (paths.join(hosts, F.col("host").eqNullSafe(F.col("of")))
              .select(F.struct("host", "path").alias("site"), "host_rate",
-                     ((F.col("good") + PATH_WEIGHT * F.col("host_rate")) / (F.col("n") + PATH_WEIGHT)).alias("path_rate")))
+                     posterior(F.col("good") / n, F.col("host_rate"), between_paths, within / n).alias("path_rate")))
     odds = F.col("evidence") + _log_odds(F.col("path_rate")) - _log_odds(F.lit(prior))
     return (judged.join(rates, F.struct("host", "path").eqNullSafe(F.col("site")))
             .withColumn("score", 1 / (1 + F.exp(-odds)))

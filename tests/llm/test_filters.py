@@ -60,6 +60,22 @@ def test_site_quality(spark, docs, no_docs, texts):
     assert site_quality.judge_sites(no_docs, labels, F.col("source"), F.col("lang")).count() == 0
 
 
+def test_site_variances_are_estimated(spark, docs):
+    """Hosts, paths and documents that differ by known amounts, in groups of uneven size."""
+    rng, rows = np.random.default_rng(7), []
+    for host in range(400):
+        center = 0.5 + 0.2 * rng.standard_normal()
+        for path in range(rng.integers(1, 6)):
+            values = center + 0.1 * rng.standard_normal() + 0.3 * rng.standard_normal(rng.integers(1, 40))
+            rows.append((f"h{host}", len(values), float(values.sum()), float((values ** 2).sum())))
+    schema = "host string, n long, good double, squares double"
+    mean, *spread = site_quality.variances(spark.createDataFrame(rows, schema))
+    assert abs(mean - 0.5) < 0.05 and np.allclose(np.sqrt(spread), [0.2, 0.1, 0.3], rtol=0.15)
+    alike = spark.createDataFrame([(f"h{i % 3}", 4, 2.0, 1.0) for i in range(9)], schema)
+    assert np.allclose(site_quality.variances(alike), [0.5, 0, 0, 0])
+    assert site_quality.variances(alike.limit(0)) == (0.5, 0, 0, 0)
+
+
 def test_quality_rules(docs, texts, no_docs):
     got = perplexity.judge_quality(docs).collect()
     assert len(got) == len(texts) and not any(r.kept and r.base_failed for r in got)
