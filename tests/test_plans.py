@@ -54,3 +54,20 @@ def test_filters_do_not_multiply_the_replay(spark, sf001):
     filtered = prices.filter(F.col("price").isNotNull() & (F.col("next_price") > 0))._jdf \
         .queryExecution().optimizedPlan().toString()
     assert filtered.count("aggregate(") <= 3 * plain.count("aggregate(")
+
+
+def test_replay_chooses_a_candidate_once_per_shift(spark):
+    from pyspark.sql import functions as F
+
+    from shelfprice.operators import repricing
+    # The smallest error, and the first candidate that has it.
+    assert str(repricing.replay(F.col("days"), F.col("grid"))).count("array_min(") == 2
+
+
+def test_days_go_only_to_the_runs_that_price_their_product(spark):
+    raw = sales_df(spark, lines_for_series(1, [10, 12, 11], [9, 6, 8], 1) + lines_for_series(2, [5, 6, 7], [3, 2, 2], 50))
+    prod = products(spark, [(1, "p", 1), (2, "q", 1)])
+    runs = [dt.date(2022, 3, 25 + i) for i in range(3)]
+    sold = spark.createDataFrame([(runs[1], "p"), (runs[1], "p"), (runs[2], "q")], "as_of date, product_name string")
+    got = pricing.run_totals(spark, raw, prod, runs, (0, 5), sold=sold).groupBy("as_of", "product_name").count().collect()
+    assert {tuple(r) for r in got} == {(runs[1], "p", 2), (runs[2], "q", 3)}
