@@ -215,23 +215,28 @@ def _poisson_expr(points: Column, reg: float, max_rounds: int, tol: float) -> Co
         F.lit(None).cast("double").alias("W"), F.lit(None).cast("double").alias("mwx"),
         F.lit(None).cast("double").alias("vwx")))
 
-    def weight(s: Column, p: Column) -> Column:
-        return F.lit(1.0) / F.greatest(s["b"] + s["a"] * p["x"], F.lit(POISSON_MU_FLOOR))
+    def weighted(s: Column) -> Column:
+        return F.transform(points, lambda p: F.struct(
+            p["x"].alias("x"), p["y"].alias("y"),
+            (F.lit(1.0) / F.greatest(s["b"] + s["a"] * p["x"], F.lit(POISSON_MU_FLOOR))).alias("w")))
 
     def one_round(s: Column) -> Column:
-        sums = F.aggregate(points, F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("wx"),
-                                            F.lit(0.0).alias("wy")),
-                           lambda acc, p: F.struct((acc["w"] + weight(s, p)).alias("w"),
-                                                   (acc["wx"] + weight(s, p) * p["x"]).alias("wx"),
-                                                   (acc["wy"] + weight(s, p) * p["y"]).alias("wy")))
+        # The sums read each weight several times, so a round works them out first.
+        return let(weighted(s), lambda pts: reweighted(s, pts))
+
+    def reweighted(s: Column, pts: Column) -> Column:
+        sums = F.aggregate(pts, F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("wx"),
+                                         F.lit(0.0).alias("wy")),
+                           lambda acc, p: F.struct((acc["w"] + p["w"]).alias("w"),
+                                                   (acc["wx"] + p["w"] * p["x"]).alias("wx"),
+                                                   (acc["wy"] + p["w"] * p["y"]).alias("wy")))
 
         def centred(m: Column) -> Column:
-            W = m["w"]
-            mwx, mwy = m["wx"] / W, m["wy"] / W
-            c = F.aggregate(points, F.struct(F.lit(0.0).alias("xx"), F.lit(0.0).alias("xy")),
+            W, mwx, mwy = m["w"], m["mwx"], m["mwy"]
+            c = F.aggregate(pts, F.struct(F.lit(0.0).alias("xx"), F.lit(0.0).alias("xy")),
                             lambda acc, p: F.struct(
-                                (acc["xx"] + weight(s, p) * (p["x"] - mwx) * (p["x"] - mwx)).alias("xx"),
-                                (acc["xy"] + weight(s, p) * (p["x"] - mwx) * (p["y"] - mwy)).alias("xy")))
+                                (acc["xx"] + p["w"] * (p["x"] - mwx) * (p["x"] - mwx)).alias("xx"),
+                                (acc["xy"] + p["w"] * (p["x"] - mwx) * (p["y"] - mwy)).alias("xy")))
 
             def update(cs: Column) -> Column:
                 vwx, cwxy = cs["xx"] / W, cs["xy"] / W
@@ -243,7 +248,8 @@ def _poisson_expr(points: Column, reg: float, max_rounds: int, tol: float) -> Co
                                 (s["rounds"] + 1).alias("rounds"), W.alias("W"), mwx.alias("mwx"),
                                 vwx.alias("vwx"))
             return let(c, update)
-        return let(sums, centred)
+        means = lambda t: F.struct(t["w"].alias("w"), (t["wx"] / t["w"]).alias("mwx"), (t["wy"] / t["w"]).alias("mwy"))
+        return let(let(sums, means), centred)
 
     rounds = F.sequence(F.lit(1), F.lit(int(max_rounds)))
     return F.aggregate(rounds, init, lambda s, _i: F.when(s["done"], s).otherwise(one_round(s)))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from shelfprice.functions import dates
 from shelfprice.operators import demand, repricing, sales
 from shelfprice.plans import pricing
+from shelfprice.session import materialize
+from shelfprice.sources.files import spread
 
 #: The week from the run date on, as (lag, span) in weeks before it.
 TEST_WEEK = (-1, 1)
@@ -21,23 +23,30 @@ def demand_model_backtest(spark: SparkSession, raw: DataFrame, product: DataFram
     """Both demand models of every run, held against the week that the run prices.
 
     One row per run date, product and model (``ols``, ``poisson``) with a fit and at least one day of demand in the week.
-    All run dates are fitted in one pass and tested in another; each product's week is one row of at most seven days.
+    All run dates are fitted and tested in one pass; each product's week is an array of at most seven days.
     """
+    spans = [sales.span_of(run_dates, *window) for window in ((dates.LAG_WEEKS, dates.SPAN_WEEKS), TEST_WEEK)]
+    # The windows and the weeks after them are taken from one pass over the lines.
+    sums = materialize(sales.sums_between(raw, min(lo for lo, _ in spans), max(hi for _, hi in spans)))
+    week = sales.demand_from_totals(pricing.run_totals(spark, sums, product, run_dates, TEST_WEEK))
+    week = week.groupBy(*pricing.RUN_KEYS).agg(F.array_sort(F.collect_list(F.struct("date", "price", "sales_amount"))).alias("week"))
+    # What cannot be fitted by least squares has too few training days or prices as well.
+    rows = pricing.product_rows(spark, sums, product, run_dates, seed).where(demand.ols_fittable()).join(week, list(pricing.RUN_KEYS))
+
     line = lambda fit: demand.let(fit, lambda f: F.struct(f["slope"].alias("slope"), f["intercept"].alias("intercept")))
     prices = F.transform("train", lambda p: p["x"])
     trainable = (F.size("train") >= 3) & F.coalesce(F.array_min(prices) < F.array_max(prices), F.lit(False))
-    fits = pricing.product_rows(spark, raw, product, run_dates, seed).select(*pricing.RUN_KEYS, F.map_from_arrays(
+    # Exploded where they are fitted: for a column of its own Spark adds a filter on its size, and fits everything twice.
+    # Not dealt in the order that the rows are grouped by, which Spark would take for a repetition and leave out.
+    fits = spread(rows, *reversed(pricing.RUN_KEYS)).select(*pricing.RUN_KEYS, "week", F.explode(F.map_from_arrays(
         F.array(F.lit("ols"), F.lit("poisson")),
-        F.array(F.when(demand.ols_fittable(), line(demand.ols_struct())),
-                F.when(trainable, line(demand.poisson_columns(F.col("train")))))).alias("fits"))
-    fits = fits.select(*pricing.RUN_KEYS, F.explode("fits").alias("model", "fit")).where("fit is not null")
+        F.array(line(demand.ols_struct()), F.when(trainable, line(demand.poisson_columns(F.col("train"))))))).alias("model", "fit"))
+    fits = fits.where("fit is not null")
 
-    week = sales.demand_from_totals(pricing.run_totals(spark, raw, product, run_dates, TEST_WEEK))
-    week = week.groupBy(*pricing.RUN_KEYS).agg(F.array_sort(F.collect_list(F.struct("date", "price", "sales_amount"))).alias("days"))
     predicted = lambda d: F.col("fit.intercept") + F.col("fit.slope") * d["price"]
-    mean = lambda value: F.aggregate("days", F.lit(0.0), lambda total, d: total + value(d)) / F.size("days")
-    return fits.join(week, list(pricing.RUN_KEYS)).select(
-        *pricing.RUN_KEYS, "model", F.size("days").alias("n_test"), mean(lambda d: d["sales_amount"]).alias("mean_volume"),
+    mean = lambda value: F.aggregate("week", F.lit(0.0), lambda total, d: total + value(d)) / F.size("week")
+    return fits.select(
+        *pricing.RUN_KEYS, "model", F.size("week").alias("n_test"), mean(lambda d: d["sales_amount"]).alias("mean_volume"),
         mean(predicted).alias("mean_predicted"), mean(lambda d: F.abs(d["sales_amount"] - predicted(d))).alias("mae"))
 
 

@@ -64,6 +64,13 @@ def test_replay_chooses_a_candidate_once_per_shift(spark):
     assert str(repricing.replay(F.col("days"), F.col("grid"))).count("array_min(") == 2
 
 
+def test_backtest_fits_each_product_once(spark):
+    from shelfprice.plans import evaluation
+    raw, prod = sales_df(spark, lines_for_series(1, [10, 12, 11], [9, 6, 8], 1)), products(spark, [(1, "p", 1)])
+    out = evaluation.demand_model_backtest(spark, raw, prod, [AS_OF])
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("map_from_arrays(") == 1
+
+
 def test_days_go_only_to_the_runs_that_price_their_product(spark):
     raw = sales_df(spark, lines_for_series(1, [10, 12, 11], [9, 6, 8], 1) + lines_for_series(2, [5, 6, 7], [3, 2, 2], 50))
     prod = products(spark, [(1, "p", 1), (2, "q", 1)])
